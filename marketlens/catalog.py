@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from marketlens.plans import delivery, profile, revenue, sellers
+from marketlens.plans import audits, delivery, profile, revenue, sellers, trends
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "plans", "sql")
 
@@ -35,6 +35,26 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "delivery_timeliness": delivery.delivery_timeliness,
     "delivery_timeliness_detail": delivery.delivery_timeliness_detail,
     "seller_tiers_all": sellers.seller_tiers_all,
+    "null_profile_all_columns": audits.null_profile_all_columns,
+    "time_coverage_by_table": audits.time_coverage_by_table,
+    "duplicate_row_audit": audits.duplicate_row_audit,
+    "orphan_key_audit": audits.orphan_key_audit,
+    "lifecycle_anomaly_audit": audits.lifecycle_anomaly_audit,
+    "product_attribute_audit": audits.product_attribute_audit,
+    "review_before_delivery_audit": audits.review_before_delivery_audit,
+    "late_update_audit": audits.late_update_audit,
+    "order_value_reconciliation": audits.order_value_reconciliation,
+    "weekly_order_growth": trends.weekly_order_growth,
+    "revenue_by_state_month": trends.revenue_by_state_month,
+    "category_monthly_trend": trends.category_monthly_trend,
+    "seller_monthly_growth": trends.seller_monthly_growth,
+    "payment_mix_by_month": trends.payment_mix_by_month,
+    "cancellation_rate_by_month": trends.cancellation_rate_by_month,
+    "split_payment_share": trends.split_payment_share,
+    "daily_orders_rolling": trends.daily_orders_rolling,
+    "weekday_hour_orders": trends.weekday_hour_orders,
+    "order_stage_lags": trends.order_stage_lags,
+    "late_rate_by_state_month": trends.late_rate_by_state_month,
 }
 
 
