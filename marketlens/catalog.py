@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from marketlens.plans import audits, delivery, profile, revenue, sellers, trends
+from marketlens.plans import audits, catalogue, delivery, profile, revenue, sellers, trends
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "plans", "sql")
 
@@ -55,6 +55,16 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "weekday_hour_orders": trends.weekday_hour_orders,
     "order_stage_lags": trends.order_stage_lags,
     "late_rate_by_state_month": trends.late_rate_by_state_month,
+    "category_share": catalogue.category_share,
+    "top_products": catalogue.top_products,
+    "top_categories_per_state": catalogue.top_categories_per_state,
+    "category_english_revenue": catalogue.category_english_revenue,
+    "freight_by_weight_band": catalogue.freight_by_weight_band,
+    "freight_ratio_by_state": catalogue.freight_ratio_by_state,
+    "basket_size_distribution": catalogue.basket_size_distribution,
+    "product_pair_counts": catalogue.product_pair_counts,
+    "order_payment_rollup": catalogue.order_payment_rollup,
+    "installments_by_price_band": catalogue.installments_by_price_band,
 }
 
 
