@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from marketlens.plans import audits, catalogue, delivery, profile, revenue, sellers, trends
+from marketlens.plans import audits, catalogue, customers, delivery, profile, revenue, sellers, trends
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "plans", "sql")
 
@@ -65,6 +65,22 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "product_pair_counts": catalogue.product_pair_counts,
     "order_payment_rollup": catalogue.order_payment_rollup,
     "installments_by_price_band": catalogue.installments_by_price_band,
+    "top_sellers_per_state": sellers.top_sellers_per_state,
+    "late_rate_by_seller": sellers.late_rate_by_seller,
+    "shipping_deadline_by_seller": sellers.shipping_deadline_by_seller,
+    "seller_review_scorecard": sellers.seller_review_scorecard,
+    "sellers_without_sales": sellers.sellers_without_sales,
+    "seller_revenue_concentration": sellers.seller_revenue_concentration,
+    "seller_customer_state_flow": sellers.seller_customer_state_flow,
+    "approval_lag_bands": delivery.approval_lag_bands,
+    "delivery_time_percentiles_by_state": delivery.delivery_time_percentiles_by_state,
+    "estimate_accuracy_by_state": delivery.estimate_accuracy_by_state,
+    "review_response_time": delivery.review_response_time,
+    "customer_rfm": customers.customer_rfm,
+    "rfm_segments": customers.rfm_segments,
+    "repeat_purchase_rate": customers.repeat_purchase_rate,
+    "cohort_retention": customers.cohort_retention,
+    "customer_lifetime_value": customers.customer_lifetime_value,
 }
 
 

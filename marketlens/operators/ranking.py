@@ -68,7 +68,7 @@ def global_index(df: DataFrame, order: Sequence[Column | str], name: str = "row_
             .drop(_PID, _POS, _START))
 
 
-def _ntile(index: Column, total: Column, tiles: int) -> Column:
+def ntile_of(index: Column, total: Column, tiles: int) -> Column:
     """Spark's ``ntile(tiles)`` from a 1-based row index and the row count."""
     q = F.call_function("div", total, F.lit(tiles))
     r = total % tiles
@@ -92,7 +92,7 @@ def rank_tiers(df: DataFrame, metric: str, key: str, *, tiles: int = 4, rank: st
     total = indexed.select(F.count(F.lit(1))).scalar()
     joined = indexed.join(values.withColumnRenamed(metric, "_v"),
                           F.col(metric).eqNullSafe(F.col("_v"))).drop("_v")
-    return (joined.withColumn(tile, _ntile(F.col("_i"), total, tiles))
+    return (joined.withColumn(tile, ntile_of(F.col("_i"), total, tiles))
             .withColumn(rank, F.col(rank).cast("int"))
             .withColumn(dense, F.col(dense).cast("int"))
             .drop("_i"))
@@ -114,4 +114,28 @@ def top_ranked(df: DataFrame, metric: str, key: str, n: int, *, tiles: int = 4,
     by_row = Window.orderBy(*order)
     return (head.withColumn(rank, F.rank().over(by_value))
             .withColumn(dense, F.dense_rank().over(by_value))
-            .withColumn(tile, _ntile(F.row_number().over(by_row), total, tiles)))
+            .withColumn(tile, ntile_of(F.row_number().over(by_row), total, tiles)))
+
+
+def exact_percentiles(df: DataFrame, group: Sequence[str], value: str, probs: Sequence[tuple[str, int, int]],
+                      count: str = "rows") -> DataFrame:
+    """Nearest-rank percentiles per group: for ``(name, a, b)`` the smallest
+    value ``v`` such that at least ``a / b`` of the group's values are ``<= v``.
+
+    The rows are numbered once in (group, value) order with ``global_index``;
+    a group's first index comes from a grouped minimum, and the wanted rank
+    ``ceil(a n / b)`` picks one row by an equi-join on the unique index.  No
+    group is ever gathered into one task, however large it is.
+    """
+    order = [F.col(g).asc_nulls_first() for g in group] + [F.col(value).asc()]
+    indexed = global_index(df.select(*group, value), order, "_i")
+    bounds = indexed.groupBy(*group).agg(F.min("_i").alias("_first"), F.count(F.lit(1)).alias(count))
+    out = bounds
+    for name, a, b in probs:
+        wanted = bounds.select((F.col("_first") - 1 + F.call_function(
+            "div", F.col(count) * a + (b - 1), F.lit(b))).alias("_i"))
+        picked = (indexed.join(wanted, "_i").select(*[F.col(g).alias(f"_g{k}") for k, g in enumerate(group)],
+                                                    F.col(value).alias(name)))
+        cond = [F.col(g).eqNullSafe(F.col(f"_g{k}")) for k, g in enumerate(group)]
+        out = out.join(picked, cond, "left").drop(*[f"_g{k}" for k in range(len(group))])
+    return out.drop("_first")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import exact_mean, percent, round_ratio, rounded_days_per_row
-from marketlens.functions.time import MICROS_PER_DAY, elapsed_micros, sum_micros
+from marketlens.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, elapsed_micros, sum_micros
 from marketlens.operators.bands import band
-from marketlens.operators.ranking import top_n
+from marketlens.operators.ranking import exact_percentiles, top_n
 from marketlens.operators.summary import deadline_rate
 from marketlens.plans.common import reviews_per_order
 from marketlens.plans.output import typed
@@ -116,3 +116,60 @@ def delivery_timeliness(spark: SparkSession, source: object) -> DataFrame:
            .orderBy("delivery_category"))
     return typed(out, "delivery_category string, total_orders bigint, pct_of_orders decimal(38,2), "
                       "avg_actual_days decimal(38,1), avg_review_score decimal(38,2)")
+
+
+# Approval lag bands in hours (rounded to 1 decimal): upper bounds and labels.
+APPROVAL_BOUNDS_H = (1, 24, 72)
+APPROVAL_LABELS = ("under 1 hour", "under 1 day", "1 to 3 days", "3 days or more")
+
+
+def approval_lag_bands(spark: SparkSession, source: object) -> DataFrame:
+    """Orders per band of hours from purchase to payment approval, any status."""
+    m = marketplace(spark, source)
+    lag = rounded_days_per_row(elapsed_micros(PURCHASE, "order_approved_at"), 1, MICROS_PER_HOUR)
+    rows = m.orders.where(F.col("order_approved_at").isNotNull()).select(lag.alias("lag_hours"))
+    out = (rows.groupBy(band(F.col("lag_hours"), APPROVAL_BOUNDS_H, APPROVAL_LABELS).alias("lag_band"))
+           .agg(F.count(F.lit(1)).alias("orders"), F.sum("lag_hours").alias("_sum"))
+           .withColumn("avg_lag_hours", exact_mean(F.col("_sum"), F.col("orders"), 1, scale=1)))
+    return typed(out, "lag_band string, orders bigint, avg_lag_hours decimal(38,1)")
+
+
+def delivery_time_percentiles_by_state(spark: SparkSession, source: object) -> DataFrame:
+    """Exact nearest-rank median and 90th percentile of delivery days per customer state."""
+    m = marketplace(spark, source)
+    orders = _delivered_with_date(m).select("customer_id", elapsed_micros(PURCHASE, DELIVERY).alias("_us"))
+    joined = orders.join(m.customers.select("customer_id", "customer_state"), "customer_id")
+    pct = exact_percentiles(joined, ["customer_state"], "_us", [("_p50", 1, 2), ("_p90", 9, 10)], count="orders")
+    out = (pct.withColumn("median_days", round_ratio(F.col("_p50"), F.lit(MICROS_PER_DAY), 2))
+           .withColumn("p90_days", round_ratio(F.col("_p90"), F.lit(MICROS_PER_DAY), 2)))
+    return typed(out, "customer_state string, orders bigint, median_days decimal(38,2), p90_days decimal(38,2)")
+
+
+def estimate_accuracy_by_state(spark: SparkSession, source: object) -> DataFrame:
+    """Promised, actual and margin delivery days per customer state."""
+    m = marketplace(spark, source)
+    orders = (_delivered_with_date(m).where(F.col(ESTIMATE).isNotNull())
+              .select("customer_id", elapsed_micros(PURCHASE, ESTIMATE).alias("_p"),
+                      elapsed_micros(PURCHASE, DELIVERY).alias("_a"), elapsed_micros(DELIVERY, ESTIMATE).alias("_m")))
+    joined = orders.join(m.customers.select("customer_id", "customer_state"), "customer_id")
+    grouped = joined.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("orders"), *[sum_micros(F.col(c)).alias(f"{c}s") for c in ("_p", "_a", "_m")])
+    days = F.col("orders") * MICROS_PER_DAY
+    out = (grouped.withColumn("avg_promised_days", round_ratio(F.col("_ps"), days, 1))
+           .withColumn("avg_actual_days", round_ratio(F.col("_as"), days, 1))
+           .withColumn("avg_margin_days", round_ratio(F.col("_ms"), days, 1)))
+    return typed(out, "customer_state string, orders bigint, avg_promised_days decimal(38,1), "
+                      "avg_actual_days decimal(38,1), avg_margin_days decimal(38,1)")
+
+
+def review_response_time(spark: SparkSession, source: object) -> DataFrame:
+    """Hours from review creation to answer, per review score, every review row."""
+    m = marketplace(spark, source)
+    rows = m.reviews.select("review_score", elapsed_micros("review_creation_date", "review_answer_timestamp").alias("_w"))
+    out = (rows.groupBy("review_score")
+           .agg(F.count(F.lit(1)).alias("reviews"), F.count("_w").alias("answered"),
+                sum_micros(F.col("_w")).alias("_sum"), F.max("_w").alias("_max"))
+           .withColumn("avg_answer_hours", round_ratio(F.col("_sum"), F.col("answered") * MICROS_PER_HOUR, 1))
+           .withColumn("max_answer_hours", round_ratio(F.col("_max"), F.lit(MICROS_PER_HOUR), 1)))
+    return typed(out, "review_score int, reviews bigint, answered bigint, avg_answer_hours decimal(38,1), "
+                      "max_answer_hours decimal(38,1)")
