@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from marketlens.plans import audits, catalogue, customers, delivery, profile, revenue, sellers, trends
+from marketlens.plans import audits, catalogue, customers, delivery, places, profile, revenue, reviews, sellers, trends
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "plans", "sql")
 
@@ -81,6 +81,12 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "repeat_purchase_rate": customers.repeat_purchase_rate,
     "cohort_retention": customers.cohort_retention,
     "customer_lifetime_value": customers.customer_lifetime_value,
+    "review_text_stats": reviews.review_text_stats,
+    "review_word_counts": reviews.review_word_counts,
+    "latest_review_per_order": reviews.latest_review_per_order,
+    "review_stratified_sample": reviews.review_stratified_sample,
+    "city_name_variants": places.city_name_variants,
+    "revenue_by_city": places.revenue_by_city,
 }
 
 
