@@ -9,13 +9,14 @@ where the result cannot be stated in SQL (models, streams, approximations).
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from marketlens.plans import audits, catalogue, customers, delivery, places, profile, revenue, reviews, sellers, trends
-
-SQL_DIR = os.path.join(os.path.dirname(__file__), "plans", "sql")
+from marketlens.plans import (audits, catalogue, customers, delivery, places, profile, revenue, reviews,
+                              sellers, status, trends)
+from marketlens.streaming import jobs as streams
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     "table_row_counts": profile.table_row_counts,
@@ -87,11 +88,23 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "review_stratified_sample": reviews.review_stratified_sample,
     "city_name_variants": places.city_name_variants,
     "revenue_by_city": places.revenue_by_city,
+    "order_updates_upsert": status.order_updates_upsert,
+    "order_status_as_of": status.order_status_as_of,
+    "order_status_history": status.order_status_history,
+    "order_updates_stream_upsert": streams.order_updates_stream_upsert,
+    "order_updates_stream_dedupe": streams.order_updates_stream_dedupe,
+    "status_change_windows": streams.status_change_windows,
+    "payment_method_stream": streams.payment_method_stream,
 }
 
 
 def reference_sql(name: str) -> str | None:
-    path = os.path.join(SQL_DIR, f"{name}.sql")
+    """Reference SQL of a query: ``sql/<name>.sql`` beside the module of its code."""
+    fn = QUERIES.get(name)
+    if fn is None:
+        return None
+    module = sys.modules[fn.__module__]
+    path = os.path.join(os.path.dirname(module.__file__), "sql", f"{name}.sql")
     if not os.path.exists(path):
         return None
     with open(path, encoding="utf-8") as fh:
