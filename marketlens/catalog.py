@@ -14,8 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from marketlens.plans import (audits, catalogue, customers, delivery, places, profile, revenue, reviews,
-                              sellers, status, trends)
+from marketlens.plans import (approx, audits, catalogue, customers, delivery, loading, places, profile,
+                              report, revenue, reviews, sellers, status, trends)
 from marketlens.streaming import jobs as streams
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -95,6 +95,12 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "order_updates_stream_dedupe": streams.order_updates_stream_dedupe,
     "status_change_windows": streams.status_change_windows,
     "payment_method_stream": streams.payment_method_stream,
+    "raw_load_validate": loading.raw_load_validate,
+    "order_fact_build": loading.order_fact_build,
+    "analysis_report_run": report.analysis_report_run,
+    "approx_buyers_by_state_month": approx.approx_buyers_by_state_month,
+    "approx_delivery_quantiles": approx.approx_delivery_quantiles,
+    "approx_top_products": approx.approx_top_products,
 }
 
 

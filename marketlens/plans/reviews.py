@@ -76,8 +76,8 @@ def review_stratified_sample(spark: SparkSession, source: object, fraction: floa
     reviews = m.reviews
     copy = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
     drawn = reviews.withColumn("_copy", copy).withColumn(
-        "_u", (F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.col("_copy")).cast("decimal(20,0)")
-               + F.lit(2 ** 63)) / F.lit(2 ** 64))
+        "_u", F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.col("_copy")), F.lit(1 << 53))
+        / F.lit(float(1 << 53)))
     sizes = reviews.groupBy(F.col("review_score").alias("_s")).agg(F.count(F.lit(1)).alias("_n"))
     kept = (drawn.join(sizes, F.col("review_score").eqNullSafe(F.col("_s")))
             .where((F.col("_n") < keep_below) | (F.col("_u") < fraction))
