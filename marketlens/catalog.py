@@ -14,8 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from marketlens.plans import (approx, audits, catalogue, customers, delivery, loading, places, profile,
-                              report, revenue, reviews, sellers, status, trends)
+from marketlens.plans import (approx, audits, catalogue, customers, delivery, graphs, loading, places,
+                              profile, report, revenue, reviews, sellers, status, trends)
 from marketlens.streaming import jobs as streams
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -101,6 +101,8 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "approx_buyers_by_state_month": approx.approx_buyers_by_state_month,
     "approx_delivery_quantiles": approx.approx_delivery_quantiles,
     "approx_top_products": approx.approx_top_products,
+    "product_copurchase_components": graphs.product_copurchase_components,
+    "category_fill_by_copurchase": graphs.category_fill_by_copurchase,
 }
 
 
