@@ -14,8 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from marketlens.plans import (approx, audits, catalogue, customers, delivery, graphs, loading, places,
-                              profile, report, revenue, reviews, sellers, status, trends)
+from marketlens.plans import (approx, audits, catalogue, customers, delivery, graphs, loading, models,
+                              places, profile, report, revenue, reviews, sellers, status, trends)
 from marketlens.streaming import jobs as streams
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -103,6 +103,14 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "approx_top_products": approx.approx_top_products,
     "product_copurchase_components": graphs.product_copurchase_components,
     "category_fill_by_copurchase": graphs.category_fill_by_copurchase,
+    "review_score_model": models.review_score_model,
+    "late_delivery_model": models.late_delivery_model,
+    "delivery_days_model": models.delivery_days_model,
+    "review_sentiment_model": models.review_sentiment_model,
+    "repeat_buyer_model": models.repeat_buyer_model,
+    "product_recommendations": models.product_recommendations,
+    "monthly_revenue_forecast": models.monthly_revenue_forecast,
+    "customer_segments_kmeans": models.customer_segments_kmeans,
 }
 
 
