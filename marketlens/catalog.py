@@ -14,8 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from marketlens.plans import (approx, audits, catalogue, customers, delivery, graphs, loading, models,
-                              places, profile, report, revenue, reviews, sellers, status, trends)
+from marketlens.plans import (approx, audits, catalogue, customers, delivery, graphs, incremental, loading,
+                              models, places, profile, report, revenue, reviews, sellers, status, trends)
 from marketlens.streaming import jobs as streams
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -32,6 +32,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "payment_behaviour": revenue.payment_behaviour,
     "delivery_speed_by_review": delivery.delivery_speed_by_review,
     "monthly_revenue_trend": revenue.monthly_revenue_trend,
+    "monthly_trend_incremental_refresh": incremental.monthly_trend_incremental_refresh,
     "seller_ranking": sellers.seller_ranking,
     "delivery_timeliness": delivery.delivery_timeliness,
     "delivery_timeliness_detail": delivery.delivery_timeliness_detail,
@@ -86,6 +87,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "review_word_counts": reviews.review_word_counts,
     "latest_review_per_order": reviews.latest_review_per_order,
     "review_stratified_sample": reviews.review_stratified_sample,
+    "review_score_by_category": reviews.review_score_by_category,
     "city_name_variants": places.city_name_variants,
     "revenue_by_city": places.revenue_by_city,
     "order_updates_upsert": status.order_updates_upsert,

@@ -81,6 +81,11 @@ def monthly_trend_of(paid_orders: DataFrame) -> DataFrame:
     """Trend from one row per paid delivered order (``order_purchase_timestamp``, ``paid``)."""
     monthly = (paid_orders.groupBy(month_label("order_purchase_timestamp").alias("month"))
                .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("paid").alias("revenue")))
+    return trend_from_monthly(monthly)
+
+
+def trend_from_monthly(monthly: DataFrame) -> DataFrame:
+    """Trend from one row per month (``month``, ``total_orders``, ``revenue``)."""
     out = period_growth(monthly, "month", "revenue", prev="prev_month_revenue",
                         growth="mom_growth_percent").orderBy("month")
     return typed(out, "month string, total_orders bigint, revenue decimal(38,2), "

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.numeric import exact_mean
+from marketlens.functions.numeric import exact_mean, percent
 from marketlens.functions.text import has_text, words
 from marketlens.operators.ranking import top_n_per_group
 from marketlens.plans.output import typed
@@ -83,3 +83,20 @@ def review_stratified_sample(spark: SparkSession, source: object, fraction: floa
             .where((F.col("_n") < keep_below) | (F.col("_u") < fraction))
             .select(*cols))
     return typed(kept, REVIEW_COLUMNS)
+
+
+def review_score_by_category(spark: SparkSession, source: object) -> DataFrame:
+    """Mean review score and share of low scores per product category; a
+    review counts once for each distinct category among its order's lines."""
+    m = marketplace(spark, source)
+    categories = (m.items.select("order_id", "product_id")
+                  .join(m.products.select("product_id", "product_category_name"), "product_id")
+                  .select("order_id", "product_category_name").distinct())
+    pairs = m.reviews.select("order_id", "review_score").join(categories, "order_id")
+    out = (pairs.groupBy("product_category_name")
+           .agg(F.count(F.lit(1)).alias("reviews"), F.sum("review_score").alias("_s"),
+                F.count("review_score").alias("_n"), F.count_if(F.col("review_score") <= 2).alias("_low"))
+           .withColumn("avg_score", exact_mean(F.col("_s"), F.col("_n"), 2))
+           .withColumn("low_score_percent", percent(F.col("_low"), F.col("reviews"))))
+    return typed(out, "product_category_name string, reviews bigint, avg_score decimal(38,2), "
+                      "low_score_percent decimal(38,2)")
