@@ -119,11 +119,16 @@ def freight_ratio_by_state(spark: SparkSession, source: object) -> DataFrame:
 
 
 def basket_size_distribution(spark: SparkSession, source: object) -> DataFrame:
-    """Orders by number of item lines and distinct sellers, with mean order value."""
+    """Orders by number of item lines and distinct sellers, with mean order value.
+
+    Lines are summed per order and seller, then per order, so no order's
+    lines are ever gathered in one place.
+    """
     m = marketplace(spark, source)
-    baskets = (m.items.groupBy("order_id")
-               .agg(F.count(F.lit(1)).alias("lines"), F.size(F.collect_set("seller_id")).alias("sellers"),
-                    F.sum("price").alias("value")))
+    per_seller = (m.items.groupBy("order_id", "seller_id")
+                  .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("value")))
+    baskets = (per_seller.groupBy("order_id")
+               .agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("sellers"), F.sum("value").alias("value")))
     out = (baskets.groupBy("lines", "sellers")
            .agg(F.count(F.lit(1)).alias("orders"), F.sum("value").alias("_value"))
            .withColumn("avg_order_value", exact_mean(F.col("_value"), F.col("orders"), 2, scale=2)))

@@ -124,7 +124,7 @@ def review_score_model(spark: SparkSession, source: object) -> DataFrame:
     rows = rows.fillna(0.0, subset=list(numeric))
     train, test = _split(rows)
     model = Pipeline(stages=_encoded(numeric, PURCHASE_CATEGORICAL) + [
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=3)]).fit(train)
+        GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=3)]).fit(train)
     out = model.transform(test).select("order_id", _positive().alias("low_score_probability"))
     return typed(out, "order_id bigint, low_score_probability double")
 
@@ -140,7 +140,7 @@ def late_delivery_model(spark: SparkSession, source: object) -> DataFrame:
             .fillna(0.0, subset=list(PURCHASE_NUMERIC)))
     train, test = _split(rows)
     model = Pipeline(stages=_encoded(PURCHASE_NUMERIC, PURCHASE_CATEGORICAL) + [
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=5)]).fit(train)
+        GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=5)]).fit(train)
     out = model.transform(test).select("order_id", _positive().alias("late_probability"))
     return typed(out, "order_id bigint, late_probability double")
 
@@ -154,7 +154,7 @@ def delivery_days_model(spark: SparkSession, source: object) -> DataFrame:
             .fillna(0.0, subset=list(PURCHASE_NUMERIC)))
     train, test = _split(rows)
     model = Pipeline(stages=_encoded(PURCHASE_NUMERIC, PURCHASE_CATEGORICAL) + [
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=7,
+        GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=7,
                      lossType="absolute")]).fit(train)
     out = model.transform(test).select("order_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_days"))
     return typed(out, "order_id bigint, predicted_days double")

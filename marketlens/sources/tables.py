@@ -7,10 +7,12 @@ or a mapping from table name to DataFrame, or an existing ``Marketplace``.
 Four tables arrive from exports and feeds that can deliver the same row twice:
 ``order_headers``, ``order_items``, ``payments`` and ``order_updates``.
 Analyses read them through ``Marketplace.table`` which removes identical
-repeats.  The removal is hash-partitioned on the table's natural key, so a
-later join on ``order_id`` reuses that partitioning instead of shuffling
-again; all columns take part in the comparison, so it is exact even where
-copies of a key were to differ.
+repeats.  In these tables rows that share the natural key are copies of one
+another, so keeping one row per key removes exactly the identical repeats;
+comparing keys instead of whole rows lets Spark read only the columns a
+query uses.  The removal is hash-partitioned on ``order_id``, so a later
+per-order aggregation or join on ``order_id`` reuses that partitioning
+instead of shuffling again.
 """
 
 from __future__ import annotations
@@ -124,8 +126,8 @@ CORE_TABLES: tuple[tuple[str, str], ...] = (
     ("reviews", "reviews"),
 )
 
-# Tables whose identical repeated rows count once, with the key on which the
-# repeat removal is partitioned (rows sharing the key are copies).
+# Tables whose identical repeated rows count once, with their natural key
+# (rows sharing the key are copies).
 FEED_KEYS: dict[str, tuple[str, ...]] = {
     "order_headers": ("order_id",),
     "order_items": ("order_id", "order_item_id"),
@@ -172,16 +174,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def drop_repeats(df: DataFrame, name: str) -> DataFrame:
-    """Remove identical repeated rows of a feed table.
+    """Remove identical repeated rows of a feed table, one row per natural key.
 
-    Rows are hash-partitioned on the table's join key first; the distinct step
-    then runs inside each partition (the key partitioning satisfies the
-    clustering that an all-column distinct needs), and the result stays
-    partitioned for a following join on that key.
+    Rows are hash-partitioned on ``order_id`` first; the key de-duplication
+    then runs inside each partition (the partitioning satisfies the
+    clustering it needs), and the result stays partitioned for a following
+    join or aggregation on ``order_id``.
     """
     if name not in FEED_KEYS:
         return df
-    return df.repartition(_PARTITION_KEY[name]).dropDuplicates()
+    return df.repartition(_PARTITION_KEY[name]).dropDuplicates(list(FEED_KEYS[name]))
 
 
 class Marketplace:
