@@ -3,7 +3,7 @@ latest review per order, stratified sample for reading."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import exact_mean, percent
@@ -12,6 +12,9 @@ from marketlens.operators.ranking import top_n_per_group
 from marketlens.plans.output import typed
 from marketlens.sources.tables import SCHEMAS, marketplace
 
+# Positions among identical review copies handed to one task at a time.
+COPY_CHUNK = 100_000
+
 REVIEW_COLUMNS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["reviews"].fields)
 
 
@@ -69,13 +72,21 @@ def review_stratified_sample(spark: SparkSession, source: object, fraction: floa
 
     The draw for a row is a hash of the seed, the row and its position among
     identical copies, so the same seed and input give the same sample on any
-    partitioning, and copies are drawn independently.
+    partitioning, and copies are drawn independently.  Identical copies are
+    first counted (combined map-side), then their positions are handed out in
+    chunks of ``COPY_CHUNK`` spread over tasks, so a row repeated very many
+    times is never numbered within one task.
     """
     m = marketplace(spark, source)
     cols = [f.name for f in SCHEMAS["reviews"].fields]
     reviews = m.reviews
-    copy = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
-    drawn = reviews.withColumn("_copy", copy).withColumn(
+    counted = reviews.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    chunks = (counted.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_c") - 1) / COPY_CHUNK))))
+              .repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk"))))
+    copies = chunks.withColumn("_copy", F.explode(F.sequence(
+        (F.col("_chunk") * COPY_CHUNK + 1).cast("int"),
+        F.least(F.col("_c"), (F.col("_chunk") + 1) * COPY_CHUNK).cast("int"))))
+    drawn = copies.withColumn(
         "_u", F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.col("_copy")), F.lit(1 << 53))
         / F.lit(float(1 << 53)))
     sizes = reviews.groupBy(F.col("review_score").alias("_s")).agg(F.count(F.lit(1)).alias("_n"))

@@ -95,6 +95,22 @@ def test_stratified_sample_is_stable_and_keeps_small_strata(spark, tables):
             assert abs(k - expected) <= 4 * (n * 0.05 * 0.95) ** 0.5 + 1
 
 
+def test_sample_draws_copies_independently_in_any_chunking(spark, monkeypatch):
+    """One review repeated 2,000 times beside a few distinct ones; numbering
+    its copies in chunks of 7 gives the same sample as in one chunk."""
+    rows = [(1, 10, 5, None, "ok", None, None)] * 2000 + [(i, 10 + i, 1, None, None, None, None) for i in range(2, 40)]
+    frame = {"reviews": spark.createDataFrame(
+        rows, "review_id long, order_id long, review_score int, review_comment_title string, "
+              "review_comment_message string, review_creation_date timestamp_ntz, review_answer_timestamp timestamp_ntz")}
+    whole = sorted(map(tuple, reviews.review_stratified_sample(spark, frame, fraction=0.3, seed=5).collect()), key=str)
+    monkeypatch.setattr(reviews, "COPY_CHUNK", 7)
+    chunked = sorted(map(tuple, reviews.review_stratified_sample(spark, frame, fraction=0.3, seed=5).collect()),
+                     key=str)
+    assert whole == chunked
+    copies = sum(1 for r in chunked if r[0] == 1)
+    assert abs(copies - 600) <= 4 * (2000 * 0.3 * 0.7) ** 0.5
+
+
 def test_report_runs_every_step_in_order(spark):
     out = report.analysis_report_run(spark, folder("sf0.001"))
     steps = [r.step for r in out.select("step").distinct().orderBy("step").collect()]
