@@ -15,6 +15,9 @@ any number of rows without that bottleneck:
    values, numbered the same way.
 3. The n-tile follows from the index and the row count alone.
 
+``with_successor`` uses the same numbering in place of ``lead()`` within a
+key, so a key holding a large share of the rows is not sorted in one task.
+
 The sorted, numbered rows are checkpointed so that a recomputation after an
 executor loss cannot assign different partition boundaries.
 """
@@ -68,6 +71,28 @@ def global_index(df: DataFrame, order: Sequence[Column | str], name: str = "row_
             .drop(_PID, _POS, _START))
 
 
+def with_successor(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str],
+                   prefix: str = "next_") -> DataFrame:
+    """Attach to every row the ``carry`` columns of the next row of the same ``key``.
+
+    ``lead()`` over a window partitioned by ``key`` sorts each key inside one
+    task, so a key holding a large share of the rows becomes one long task.
+    Here the rows are numbered with ``global_index`` in the total order
+    ``(key, *order)``, whose range sort splits even such a key over many
+    partitions, and each row meets its successor through an equi-join on the
+    number.  The attached columns (named ``prefix`` + column) are NULL for
+    the last row of a key.
+    """
+    index = "_succ_i"
+    numbered = global_index(df, [key, *order], index)
+    following = numbered.select((F.col(index) - 1).alias(index), F.col(key).alias("_succ_key"),
+                                *[F.col(c).alias(prefix + c) for c in carry])
+    same = F.col("_succ_key") == F.col(key)
+    return (numbered.join(following, index, "left")
+            .select(*[F.col(c) for c in df.columns],
+                    *[F.when(same, F.col(prefix + c)).alias(prefix + c) for c in carry]))
+
+
 def ntile_of(index: Column, total: Column, tiles: int) -> Column:
     """Spark's ``ntile(tiles)`` from a 1-based row index and the row count."""
     q = F.call_function("div", total, F.lit(tiles))

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators.ranking import with_successor
 from marketlens.plans.output import typed
 from marketlens.sources.tables import marketplace
 from marketlens.sources.workspace import path_exists, run_folder, shared_folder
@@ -122,11 +123,19 @@ HISTORY_COLUMNS = ("update_id bigint, order_id bigint, order_status string, vali
 
 
 def status_history(updates: DataFrame) -> DataFrame:
-    """Validity interval of every event: from its status_at to the next event's."""
-    w = Window.partitionBy("order_id").orderBy("status_at", "ingested_at", "update_id")
-    nxt = F.lead("status_at").over(w)
-    return updates.select("update_id", "order_id", "order_status", F.col("status_at").alias("valid_from"),
-                          nxt.alias("valid_to"), F.lead("update_id").over(w).isNull().alias("is_current"))
+    """Validity interval of every event: from its status_at to the next event's.
+
+    Events of an order follow each other by status time, then arrival, then
+    update id; the next event is found with ``with_successor``, so even an
+    order with a very large share of all events is spread over many tasks.
+    Columns of ``updates`` beyond the event's own are carried along.
+    """
+    extra = [c for c in updates.columns if c not in ("update_id", "order_id", "order_status", "status_at")]
+    linked = with_successor(updates, "order_id", ["status_at", "ingested_at", "update_id"],
+                            ["status_at", "update_id"])
+    return linked.select("update_id", "order_id", "order_status", F.col("status_at").alias("valid_from"),
+                         F.col("next_status_at").alias("valid_to"),
+                         F.col("next_update_id").isNull().alias("is_current"), *extra)
 
 
 def merge_status_history(spark: SparkSession, target: str, new_events: DataFrame) -> None:
@@ -148,7 +157,7 @@ def merge_status_history(spark: SparkSession, target: str, new_events: DataFrame
                             "ingested_at", "bucket")
         events = events.unionByName(old)
     merged = events.dropDuplicates(["update_id"])
-    history = status_history(merged).join(merged.select("update_id", "ingested_at", "bucket"), "update_id")
+    history = status_history(merged)
     (history.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(target))
 
