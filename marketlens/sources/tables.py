@@ -10,9 +10,9 @@ Analyses read them through ``Marketplace.table`` which removes identical
 repeats.  In these tables rows that share the natural key are copies of one
 another, so keeping one row per key removes exactly the identical repeats;
 comparing keys instead of whole rows lets Spark read only the columns a
-query uses.  The removal is hash-partitioned on ``order_id``, so a later
-per-order aggregation or join on ``order_id`` reuses that partitioning
-instead of shuffling again.
+query uses.  The removal is an aggregation on the whole key: copies combine
+map-side before the shuffle, and the shuffle hashes on every key column, so
+one order with a very large number of lines is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -136,14 +136,6 @@ FEED_KEYS: dict[str, tuple[str, ...]] = {
 }
 
 # Partition column for the repeat removal: the join key of later steps.
-_PARTITION_KEY: dict[str, str] = {
-    "order_headers": "order_id",
-    "order_items": "order_id",
-    "payments": "order_id",
-    "order_updates": "order_id",
-}
-
-
 class SchemaError(ValueError):
     """A table lacks a column that the analyses need."""
 
@@ -176,14 +168,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def drop_repeats(df: DataFrame, name: str) -> DataFrame:
     """Remove identical repeated rows of a feed table, one row per natural key.
 
-    Rows are hash-partitioned on ``order_id`` first; the key de-duplication
-    then runs inside each partition (the partitioning satisfies the
-    clustering it needs), and the result stays partitioned for a following
-    join or aggregation on ``order_id``.
+    Spark runs this as a partial aggregation before the shuffle and a final
+    one after it, hashed on all key columns.
     """
     if name not in FEED_KEYS:
         return df
-    return df.repartition(_PARTITION_KEY[name]).dropDuplicates(list(FEED_KEYS[name]))
+    return df.dropDuplicates(list(FEED_KEYS[name]))
 
 
 class Marketplace:

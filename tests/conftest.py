@@ -31,6 +31,6 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marketlens-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-tests-"))
     yield session
     session.stop()
