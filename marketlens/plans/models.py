@@ -34,6 +34,10 @@ CUTOFF = dt.datetime(2018, 6, 1)
 PURCHASE = "order_purchase_timestamp"
 
 
+# Persons who bought at most this many distinct products share one candidate
+# count for recommendations; above it the bands double.
+RECOMMENDATION_BAND_BASE = 32
+
 def _days(start: str, end: str) -> F.Column:
     return elapsed_micros(start, end) / F.lit(float(MICROS_PER_DAY))
 
@@ -210,15 +214,18 @@ def repeat_buyer_model(spark: SparkSession, source: object) -> DataFrame:
     return typed(out, "customer_unique_id bigint, repeat_probability double")
 
 
-def product_recommendations(spark: SparkSession, source: object, k: int = 10) -> DataFrame:
+def product_recommendations(spark: SparkSession, source: object, k: int = 10,
+                            band_base: int = RECOMMENDATION_BAND_BASE) -> DataFrame:
     """Up to ``k`` products per person that they have not bought, ranked by an
     implicit-feedback ALS model of which persons bought which products.
 
     Persons and products get dense integer ids from the distributed
-    ``global_index``.  ALS proposes the top ``k + b`` items, where ``b`` is
-    the largest number of distinct products any person bought, so after
-    removing bought products at least ``k`` remain wherever the catalogue
-    allows.
+    ``global_index``.  A person who bought ``b`` distinct products needs the
+    model's top ``k + b`` items so that ``k`` remain after removing the bought
+    ones.  Persons are grouped in bands of ``b`` (up to ``band_base``, then
+    doubling), and each band asks for ``k`` plus its largest ``b``, so the
+    candidates of a person stay within twice what they need and a single
+    heavy buyer does not raise the count for everyone else.
     """
     m = marketplace(spark, source)
     bought = (m.items.join(m.orders.select("order_id", "customer_id"), "order_id")
@@ -230,9 +237,18 @@ def product_recommendations(spark: SparkSession, source: object, k: int = 10) ->
                .select(F.col("user").cast("int"), F.col("item").cast("int"), "n"))
     model = ALS(userCol="user", itemCol="item", ratingCol="n", implicitPrefs=True, rank=16, maxIter=10,
                 regParam=0.05, alpha=10.0, seed=11, coldStartStrategy="drop").fit(ratings)
-    most = bought.groupBy("customer_unique_id").count().agg(F.max("count")).first()[0] or 0
-    recs = (model.recommendForAllUsers(k + int(most))
-            .select("user", F.explode("recommendations").alias("r"))
+    sized = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("_b"))
+    band = F.when(F.col("_b") <= band_base, F.lit(0)).otherwise(
+        F.ceil(F.log2(F.col("_b") / F.lit(band_base)))).cast("int")
+    banded = sized.select("user", band.alias("_band")).checkpoint()
+    bands = sorted(r._band for r in banded.select("_band").distinct().collect())
+    recs = None
+    for j in bands:
+        part = model.recommendForUserSubset(banded.where(F.col("_band") == j).select("user"), k + band_base * 2 ** j)
+        recs = part if recs is None else recs.unionByName(part)
+    if recs is None:
+        recs = spark.createDataFrame([], "user int, recommendations array<struct<item:int,rating:float>>")
+    recs = (recs.select("user", F.explode("recommendations").alias("r"))
             .select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score")))
     fresh = recs.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
     ranked = fresh.withColumn("rank", F.row_number().over(

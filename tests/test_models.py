@@ -77,6 +77,23 @@ def test_recommendations_skip_bought_products(spark, src):
     assert recs.groupBy("customer_unique_id").count().agg(F.max("count")).first()[0] <= 5
 
 
+def test_recommendations_fill_every_person_in_any_banding(spark, src):
+    """With bands starting at one product, persons of every band still get
+    ``min(k, products - bought)`` new products."""
+    k = 3
+    recs = models.product_recommendations(spark, src, k=k, band_base=1)
+    m = marketplace(spark, src)
+    bought = (m.items.join(m.orders, "order_id").join(m.customers, "customer_id")
+              .select("customer_unique_id", "product_id").distinct())
+    products = bought.select("product_id").distinct().count()
+    want = {r.customer_unique_id: min(k, products - r.c)
+            for r in bought.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("c")).collect()}
+    got = {r.customer_unique_id: r.c
+           for r in recs.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("c")).collect()}
+    assert got == {p: n for p, n in want.items() if n > 0}
+    assert recs.join(bought, ["customer_unique_id", "product_id"]).count() == 0
+
+
 def test_forecast_and_segments_shape(spark, src):
     assert models.monthly_revenue_forecast(spark, src).count() == 3
     seg = models.customer_segments_kmeans(spark, src)
