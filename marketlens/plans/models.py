@@ -36,7 +36,7 @@ PURCHASE = "order_purchase_timestamp"
 
 # Persons who bought at most this many distinct products share one candidate
 # count for recommendations; above it the bands double.
-RECOMMENDATION_BAND_BASE = 32
+RECOMMENDATION_BAND_BASE = 8
 
 def _days(start: str, end: str) -> F.Column:
     return elapsed_micros(start, end) / F.lit(float(MICROS_PER_DAY))
