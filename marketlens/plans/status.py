@@ -110,8 +110,8 @@ def order_status_as_of(spark: SparkSession, source: object,
     """Each order's status as it stood at ``as_of``, from the feed and the export."""
     m = marketplace(spark, source)
     moment = F.lit(as_of).cast("timestamp_ntz")
-    events = winning_events(m.updates.where(F.col("status_at") <= moment))
-    export = (m.orders.where(F.col("order_purchase_timestamp") <= moment)
+    events = winning_events(m.table_where("order_updates", F.col("status_at") <= moment))
+    export = (m.table_where("order_headers", F.col("order_purchase_timestamp") <= moment)
               .select("order_id", F.col("order_status").alias("export_status")))
     out = (events.join(export, "order_id", "full")
            .select("order_id", F.coalesce("event_status", "export_status").alias("order_status"), "status_at"))

@@ -20,7 +20,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DecimalType,
@@ -212,6 +212,15 @@ class Marketplace:
             self._clean[name] = drop_repeats(self.raw(name), name)
         return self._clean[name]
 
+    def table_where(self, name: str, condition: Column) -> DataFrame:
+        """Rows of ``table(name)`` that meet ``condition``, filtered before repeat removal.
+
+        Copies are identical rows, so filtering first keeps the same rows;
+        it lets the filter reach the Parquet scan (row-group statistics),
+        which Spark cannot do through the de-duplication.
+        """
+        return drop_repeats(self.raw(name).where(condition), name)
+
     # Short names for the tables every analysis uses.
     @property
     def customers(self) -> DataFrame:
