@@ -6,10 +6,10 @@ import os
 import zlib
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import exact_dedup, mixing, secrets, token_counts, token_files, url_rules, word_table
+from marketlens.llm import exact_dedup, mixing, near_dedup, neighbours, secrets, token_counts, token_files, toxicity, url_rules, word_table
 from marketlens.llm.tables import read
 from marketlens.sources.workspace import run_folder
 
@@ -20,6 +20,18 @@ def vocabulary(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def held_out() -> Column:
+    """Documents whose labels are kept for testing: a fifth, by the checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels that are not held out."""
+    docs = read(spark, folder, "documents")
+    net = toxicity.fit(docs, read(spark, folder, "labels").where(~held_out()))
+    return toxicity.score(docs, net).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
@@ -71,3 +83,15 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.BASE]
     return found.select("doc_id", *counts, F.sha2(secrets.listed(of(*secrets.BASE)), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate component of every document."""
+    found = near_dedup.near_duplicates(read(spark, folder, "documents"), shingle=4, distance=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = read(spark, folder, "embeddings")
+    return neighbours.nearest(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
