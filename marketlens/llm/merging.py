@@ -22,7 +22,7 @@ import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
 NO_PAIR = np.iinfo(np.int32).max
-SLICE = 16384
+SLICE = 16_384  # words whose arrays fit the processor's cache
 
 # The split pattern of the vocabulary file, with the line end that separates words here.
 PRE_TOKEN = regex.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -136,8 +136,11 @@ class WordEncoder:
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words, one after another, and the number of each word's tokens."""
-        if not words:
-            return np.empty(0, np.int32), np.empty(0, np.int64)
+        parts = [self._encode(words[i:i + SLICE]) for i in range(0, len(words), SLICE)]
+        ids, counts = zip(*parts, (np.empty(0, np.int32), np.empty(0, np.int64)))
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         special = {i: self.tokenizer.encode(w, add_special_tokens=False).ids
                    for i, w in enumerate(words) if "<" in w and any(s in w for s in self.special)}
         parts = self._split(["" if i in special else w for i, w in enumerate(words)] if special else words)
@@ -149,11 +152,7 @@ class WordEncoder:
         starts, lengths = starts[~mark], (ends - starts)[~mark]
         symbols = self.inner[raw[ragged(lengths, starts)]]
         symbols[np.cumsum(lengths) - 1] = self.last[raw[starts + lengths - 1]]
-        # slices of sequences that fit the processor's cache
-        starts = np.cumsum(lengths) - lengths
-        cuts = [*range(0, len(lengths), SLICE), len(lengths)]
-        merged = [self.merge(symbols[starts[a]:starts[b - 1] + lengths[b - 1]], lengths[a:b]) for a, b in zip(cuts, cuts[1:]) if b > a]
-        ids, counts = (np.concatenate(x) for x in zip(*merged, (np.empty(0, np.int32), np.empty(0, np.int64))))
+        ids, counts = self.merge(symbols, lengths) if len(lengths) else (np.empty(0, np.int32), lengths)
         numbers = np.bincount(word, counts, len(words)).astype(np.int64)
         if special:
             pieces = np.split(ids, np.cumsum(numbers)[:-1])

@@ -1,11 +1,11 @@
 """Byte-level BPE through a table of distinct words.
 
-Texts are split where a word meets the white space after it, which is where
-no token can cross.  Blocks of documents keep their words as numbers into the
-block's own distinct words.  Those words are shuffled by spelling, so that
-each is encoded once however many blocks use it, and its ids return to the
-places that asked.  Decoding looks every id up in the id-to-piece table,
-whose size is that of the vocabulary, and joins the pieces.
+Texts are cut where white space follows a word, which no token crosses.
+Every block of documents sends its distinct words, dealt by spelling, to the
+tasks that encode them, so each word of the corpus is encoded once.  The ids
+come back to the block and take their places in its documents.  Decoding
+looks every id up in the id-to-piece table, whose size is that of the
+vocabulary, and joins the pieces.
 """
 
 from __future__ import annotations
@@ -14,83 +14,134 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlens.llm.merging import byte_alphabet, ragged
-from marketlens.llm.tables import written
 
-SPACE = r"\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORD_END = f"(?<=[^{SPACE}])(?=[{SPACE}])"
+BLOCK = 4096  # documents that share a list of distinct words
+SLICE = 500  # documents whose text is cut or joined at once
+ASCII_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+WIDE_SPACE = np.array([int.from_bytes(c.encode()) for c in "\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"])
 
 
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per batch of documents: its distinct words and the documents as numbers into them."""
-    block = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        words = batch.column("words")
-        coded = words.flatten().dictionary_encode()
-        codes = coded.indices.to_numpy().astype("<i4").tobytes()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([block], pa.int64()), pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())), pa.array([words.value_lengths().to_pylist()], pa.list_(pa.int32())),
-             pa.array([pa.compress(codes, "zstd", asbytes=True)], pa.binary()), pa.array([len(codes)], pa.int64()), pa.array([coded.dictionary.to_pylist()], pa.list_(pa.string()))],
-            ["block", "doc_ids", "n_words", "codes", "n_bytes", "words"])
-        block += 1
+def cut(texts: pa.Array) -> tuple[np.ndarray, pa.StringArray]:
+    """All texts as words that keep the white space before them, and each text's number of words."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[:ends[-1]]
+    space = ASCII_SPACE[raw]
+    start = np.zeros(len(raw) + 1, bool)
+    start[1:-1] = space[1:] & ~space[:-1]
+    # no cut after other white space, which is part of the same run
+    after = np.flatnonzero(start)
+    after = after[raw[after - 1] >= 128]
+    code = raw[after - 1].astype(np.int64) | raw[after - 2].astype(np.int64) << 8
+    start[after[np.isin(code, WIDE_SPACE) | np.isin(code | raw[after - 3].astype(np.int64) << 16, WIDE_SPACE)]] = False
+    start[ends] = True
+    start[:ends[0]] = False
+    at = np.flatnonzero(start)
+    words = pa.Array.from_buffers(pa.large_string(), len(at) - 1, [None, pa.py_buffer(at), texts.buffers()[2]])
+    return np.diff(np.searchsorted(at, ends)), words
+
+
+def _packed(**columns: pa.Array) -> bytes:
+    """Columns of one length as a compressed Arrow batch."""
+    batch, sink = pa.record_batch(columns), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(payload: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(payload).read_next_batch()
+
+
+def _rows(rows: list[tuple], *names: str) -> pa.RecordBatch:
+    kinds = {"block": pa.int64(), "bucket": pa.int32()}
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds.get(n, pa.binary())) for c, n in zip(zip(*rows), names)], list(names))
 
 
 def encode(docs: DataFrame, vocabulary_json: str) -> DataFrame:
     """``doc_id`` and ``ids`` (token ids as little-endian unsigned 32-bit integers) of every row.
 
     Reads ``doc_id`` and ``text`` and ignores other columns.  A null or empty
-    text has no ids; repeated rows are encoded each.
+    text has no ids; repeated rows are encoded each.  ``docs`` is read twice
+    and must come in the same order each time, as a stored table does; a
+    block is named by its content, and the job fails if one isn't found again.
     """
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Each block of documents: its name, ids, numbers of words, words as codes, and distinct words."""
+        for i, batch in enumerate(whole.slice(at, BLOCK) for whole in batches for at in range(0, len(whole), BLOCK)):
+            parts = [cut(batch.column("text").slice(at, SLICE)) for at in range(0, len(batch), SLICE)]
+            numbers = np.concatenate([n for n, _ in parts])
+            coded = pa.chunked_array([w for _, w in parts], pa.large_string()).dictionary_encode().combine_chunks()
+            codes = coded.indices.to_numpy()
+            name = xxhash.xxh64(codes.tobytes(), seed=TaskContext.get().partitionId() << 32 | i)
+            distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+            name.update(coded.dictionary.buffers()[2] or b"")
+            bucket = (pd.util.hash_array(distinct, categorize=False) % np.uint64(buckets)).astype(np.int32)
+            yield np.uint64(name.intdigest()).astype(np.int64), batch.column("doc_id"), numbers, codes, distinct, bucket
+
+    def send_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, _, _, _, distinct, bucket in blocks(batches):
+            order = np.argsort(bucket, kind="stable")
+            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            rows = [(name, b, _packed(word=pa.array(distinct[order[x:y]], pa.string()))) for b, (x, y) in enumerate(zip(edges, edges[1:])) if y > x]
+            if rows:
+                yield _rows(rows, "block", "bucket", "words")
+
+    def keep_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, doc_ids, numbers, codes, _, bucket in blocks(batches):
+            yield _rows([(name, _packed(doc_id=doc_ids, n_words=pa.array(numbers)), _packed(code=pa.array(codes)), _packed(at=pa.array(np.argsort(bucket, kind="stable").astype(np.int32))))],
+                        "block", "docs", "codes", "places")
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by word, so equal words stand together."""
+        """Equal words of all blocks come to one task, which encodes each when it first meets it."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(vocabulary_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        known: dict[str, bytes] = {}
         for batch in batches:
-            coded = batch.column("word").dictionary_encode()
-            ids = [e.ids for e in tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for x in ids for i in x), np.int32, lengths.sum())
-            block, at = (batch.column(c).to_numpy() for c in ("block", "at"))
-            order = np.argsort(block, kind="stable")
-            block, at, word = block[order], at[order], coded.indices.to_numpy()[order]
-            cuts = [*np.flatnonzero(np.diff(block, prepend=-1)), len(block)]
-            own = [word[a:b] for a, b in zip(cuts, cuts[1:])]
-            firsts = np.cumsum(lengths) - lengths
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(block[cuts[:-1]]), pa.array([at[a:b] for a, b in zip(cuts, cuts[1:])], pa.list_(pa.int32())), pa.array([lengths[w] for w in own], pa.list_(pa.int32())),
-                 pa.array([flat[ragged(lengths[w], firsts[w])] for w in own], pa.list_(pa.int32()))], ["block", "at", "n_ids", "ids"])
+            for block, bucket, payload in zip(*(c.to_pylist() for c in batch.columns)):
+                words = _unpacked(payload).column("word").to_pylist()
+                new = [w for w in words if w not in known]
+                known.update((w, np.array(e.ids, "<i4").tobytes()) for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)))
+                found = [known[w] for w in words]
+                sizes = np.fromiter(map(len, found), np.int32, len(found)) // 4
+                yield _rows([(block, bucket, _packed(n_ids=pa.array(sizes)), _packed(id=pa.array(np.frombuffer(b"".join(found), "<i4"))))], "block", "bucket", "sizes", "ids")
 
     def put_back(left: pa.Table, right: pa.Table) -> pa.Table:
         """Ids of one block's documents, from the ids of its words."""
-        at, n_ids, flat = (right.column(c).combine_chunks().flatten().to_numpy() for c in ("at", "n_ids", "ids"))
-        lengths, firsts = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
-        lengths[at], firsts[at] = n_ids, np.cumsum(n_ids) - n_ids
         doc_ids, out = [], []
         for row in left.to_pylist():
-            codes = np.frombuffer(pa.decompress(row["codes"], row["n_bytes"], "zstd", asbytes=True), "<i4")
-            end = 0
-            for doc_id, n in zip(row["doc_ids"], row["n_words"]):
-                own = codes[end:end + n]
-                out.append(flat[ragged(lengths[own], firsts[own])].astype("<u4").tobytes())
+            docs, codes, at = _unpacked(row["docs"]), _unpacked(row["codes"]).column("code").to_numpy(), _unpacked(row["places"]).column("at").to_numpy()
+            own = right.sort_by("bucket")
+            sizes, flat = (np.concatenate([np.empty(0, np.int32), *(_unpacked(x.as_py()).column(0).to_numpy() for x in own.column(c))]) for c in ("sizes", "ids"))
+            if len(sizes) != len(at):
+                raise RuntimeError("the documents came in another order when read again; store them first")
+            lengths, firsts = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+            lengths[at], firsts[at] = sizes, np.cumsum(sizes) - sizes
+            ends = np.cumsum(docs.column("n_words").to_numpy())
+            for doc_id, a, b in zip(docs.column("doc_id").to_pylist(), [0, *ends], ends):
+                words = codes[a:b]
+                out.append(flat[ragged(lengths[words], firsts[words])].astype("<u4").tobytes())
                 doc_ids.append(doc_id)
-                end += n
         return pa.table([pa.array(doc_ids, pa.int64()), pa.array(out, pa.binary())], ["doc_id", "ids"])
 
-    words = F.split(F.coalesce("text", F.lit("")), WORD_END)
-    blocks = written(docs.select(F.col("doc_id").cast("long"), words.alias("words")).mapInArrow(
-        _numbered, "block long, doc_ids array<long>, n_words array<int>, codes binary, n_bytes long, words array<string>"), "word_blocks")
-    places = blocks.select("block", F.posexplode("words").alias("at", "word"))
-    encoded = places.repartition("word").sortWithinPartitions("word").mapInArrow(encode_words, "block long, at array<int>, n_ids array<int>, ids array<int>")
-    return blocks.drop("words").groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(put_back, "doc_id long, ids binary")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    sent = texts.mapInArrow(send_words, "block long, bucket int, words binary").repartition(buckets, "bucket")
+    encoded = sent.mapInArrow(encode_words, "block long, bucket int, sizes binary, ids binary")
+    kept = texts.mapInArrow(keep_places, "block long, docs binary, codes binary, places binary")
+    return kept.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(put_back, "doc_id long, ids binary")
 
 
 def pieces(vocabulary_json: str) -> pa.Array:
@@ -109,7 +160,7 @@ def decode(encoded: DataFrame, vocabulary_json: str) -> DataFrame:
 
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pieces(vocabulary_json)
-        for batch in batches:
+        for batch in (whole.slice(at, SLICE) for whole in batches for at in range(0, len(whole), SLICE)):
             texts = []
             for ids in batch.column("ids"):
                 found = table.take(pa.array(np.frombuffer(ids.as_buffer(), "<u4")))
