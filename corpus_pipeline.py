@@ -29,9 +29,9 @@ def _kept(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below 0.5."""
-    rows, texts = _numbered(docs)
-    net = toxicity.fit(rows.select("doc.doc_id", "doc.text"), read(spark, sf_dir, "labels").where(~held_out()))
-    return _kept(rows, toxicity.score(texts, net).where("score < 0.5"))
+    net = toxicity.fit(docs, read(spark, sf_dir, "labels").where(~held_out()))
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), "text")
+    return toxicity.score(whole, net, "doc").where("score < 0.5").select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

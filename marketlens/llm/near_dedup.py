@@ -16,6 +16,7 @@ members and variants.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -29,6 +30,7 @@ from marketlens.llm.tables import written
 from marketlens.operators.graph import connected_components
 
 SEED = 42
+VARIANTS = 1 << 21  # variants compared at once
 GROUP = 512  # fingerprints that share their leading bits, on average
 
 
@@ -57,6 +59,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
 
 
+@lru_cache(maxsize=None)
 def masks(bits: range, most: int) -> tuple[np.ndarray, np.ndarray]:
     """All ways to flip up to ``most`` of the given bits, and how many each flips."""
     found = [(sum(1 << b for b in own), n) for n in range(most + 1) for own in combinations(bits, n)]
@@ -68,10 +71,18 @@ def meetings(prints: np.ndarray, flipped: np.ndarray, low_bits: int, distance: i
 
     ``flipped`` counts the leading bits already changed.  With an odd
     distance only one side may go the longer way to the meeting point, so
-    links start from a fingerprint that came the shorter way.
+    links start from a fingerprint that came the shorter way.  A group with
+    very many variants is split by their next bit.
     """
     far, near = (distance + 1) // 2, distance // 2
     flips, cost = masks(range(low_bits), far)
+    if low_bits > 1 and np.bincount(flipped, minlength=far + 1) @ [(cost <= far - n).sum() for n in range(far + 1)] > VARIANTS:
+        found, bit = [], prints >> np.uint64(low_bits - 1) & np.uint64(1)
+        for side in (0, 1):
+            spent = flipped + (bit != side)
+            own = np.flatnonzero(spent <= far)
+            found.append(own[meetings(prints[own], spent[own], low_bits - 1, distance)])
+        return np.unique(np.concatenate(found), axis=0)
     low = np.uint64((1 << low_bits) - 1)
     variants, owners, costs = [], [], []
     for spent in range(far + 1):

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import os
-import zlib
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,16 +45,11 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
-@F.pandas_udf("long")
-def _crc32(values: pd.Series) -> pd.Series:
-    return values.map(zlib.crc32)
-
-
 def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as bit-packed token ids and report each document's place, as read back."""
     path = run_folder(spark, "token_files")
     token_files.write_token_files(read(spark, folder, "documents"), vocabulary("word_bpe_49k.json"), 2, path)
-    return token_files.read_documents(spark, path).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), _crc32("ids").alias("ids_crc32"))
+    return token_files.read_documents(spark, path).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,10 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from marketlens.llm.merging import ragged, split_words
 
 WINDOW, STRIDE = 64, 48
+SLICE = 2500  # documents scored at once
 WORD_ROWS, GRAM_ROWS = 1 << 15, 1 << 16
 WIDTH, STATE = 8, 8
 HOLD = 30.0  # opens the update gate wholly, so padding leaves the state as it is
@@ -185,41 +187,46 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 300, batch: int = 19
     return net
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_class: tuple[int, int] = (12_000, 4_000)) -> Network:
-    """Train on a bounded sample of windows from labelled documents.
+def fit(docs: DataFrame, labels: DataFrame, per_class: tuple[int, int] = (5_000, 2_500), per_doc: int = 3) -> Network:
+    """Train on a bounded sample of labelled documents.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` ``doc_id`` and ``toxic``;
-    rows without a label are left out.  ``per_class`` bounds the windows of
-    clean and of toxic documents that reach the driver; they are drawn by hash
-    from all windows.  Without labelled text the network stays untrained.
+    rows without a label are left out.  ``per_class`` bounds the clean and the
+    toxic documents, drawn by the hash of their id, and ``per_doc`` the windows
+    taken at random from each.  Only these ids are sent to the scan and only
+    these windows return, whatever the size of the tables.  Without labelled
+    text the network stays untrained.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_ids, toxic, texts = (batch.column(i).to_pylist() for i in range(3))
-            rows = [(d, y, i, " ".join(words[i:i + WINDOW])) for d, y, words in ((d, y, (t or "").split()) for d, y, t in zip(doc_ids, toxic, texts))
-                    for i in range(0, max(1, len(words) - WINDOW + STRIDE), STRIDE)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.string()))], ["doc_id", "toxic", "at", "text"])
-
-    labelled = (docs.select(F.col("doc_id").cast("long"), "text").join(labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int")), "doc_id")
-                .select("doc_id", "toxic", "text").mapInArrow(cut, "doc_id long, toxic int, at long, text string"))
-    draw = F.xxhash64("doc_id", "at")
-    rows = [r for y, most in enumerate(per_class) for r in labelled.where(F.col("toxic") == y).orderBy(draw, "doc_id", "at").limit(most).collect()]
+            rows = []
+            for doc_id, toxic, text in zip(*(c.to_pylist() for c in batch.columns)):
+                words, rng = (text or "").split(), np.random.default_rng(abs(doc_id))
+                starts = range(0, max(1, len(words) - WINDOW + STRIDE), STRIDE)
+                rows += [(doc_id, toxic, " ".join(words[starts[i]:starts[i] + WINDOW])) for i in rng.permutation(len(starts))[:per_doc]]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int32(), pa.string()))], ["doc_id", "toxic", "text"])
+
+    spark = docs.sparkSession
+    labels = labels.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
+    ids = [r for y, most in enumerate(per_class) for r in labels.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).collect()]
+    sample = F.broadcast(spark.createDataFrame(ids, "doc_id long, toxic int"))
+    drawn = docs.select(F.col("doc_id").cast("long"), "text").join(sample, "doc_id").select("doc_id", "toxic", "text")
+    rows = sorted(drawn.mapInArrow(draw, "doc_id long, toxic int, text string").collect())
     return train([r.text for r in rows], np.array([r.toxic for r in rows], np.float32))
 
 
-def score(docs: DataFrame, net: Network, *keep: str) -> DataFrame:
-    """``doc_id``, the columns named in ``keep``, and the toxicity ``score`` (0 to 1) of every row.
+def score(docs: DataFrame, net: Network, keep: str = "doc_id") -> DataFrame:
+    """The column ``keep`` and the toxicity ``score`` (0 to 1) of every row.
 
     Only ``text`` enters the score.  A null or empty text is one window of
     padding and gets the network's resting score; repeated rows are scored
     each.
     """
-    names = ["doc_id", *keep]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, numbers, words = split_words(batch.column("words_of"))
+        for batch in (whole.slice(at, SLICE) for whole in batches for at in range(0, len(whole), SLICE)):
+            codes, numbers, words = split_words(batch.column("text"))
             slices = [word_inputs(words[i:i + 50_000]) for i in range(0, len(words), 50_000)]
             x = np.concatenate([net.inputs(*s) for s in slices] or [np.empty((0, 2 * WIDTH), np.float32)])
             gates = net.gates(x, "f"), net.gates(x, "b")
@@ -231,7 +238,7 @@ def score(docs: DataFrame, net: Network, *keep: str) -> DataFrame:
                 ids, text = windows(codes[ends[a]:ends[b]], numbers[a:b])
                 for i in range(0, len(ids), 4096):
                     np.maximum.at(best, text[i:i + 4096] + a, net.logits(gates, ids[i:i + 4096]))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(1 / (1 + np.exp(-best.astype(np.float64))))], [*names, "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("kept"), pa.array(1 / (1 + np.exp(-best.astype(np.float64))))], [keep, "score"])
 
-    schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in names)
-    return docs.select(*names, F.col("text").alias("words_of")).mapInArrow(run, f"{schema}, score double")
+    schema = StructType([StructField(keep, docs.schema[keep].dataType), StructField("score", DoubleType())])
+    return docs.select(F.col(keep).alias("kept"), "text").mapInArrow(run, schema)
