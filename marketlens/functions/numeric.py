@@ -67,6 +67,12 @@ def exact_mean(total: Column | str, count: Column | str, digits: int, *, scale:
     return round_ratio(total, count, digits, num_scale=scale)
 
 
+def mean_duration(total_micros: Column | str, count: Column | str, unit_micros: int, digits: int = 1) -> Column:
+    """Mean duration in units such as days, from exact microseconds and a count of any size."""
+    number = F.col(count) if isinstance(count, str) else count
+    return round_ratio(total_micros, number.cast(DecimalType(20, 0)) * F.lit(unit_micros), digits)
+
+
 def percent(part: Column | str, whole: Column | str, digits: int = 2, *, scale: int = 0) -> Column:
     """``100 * part / whole`` rounded to ``digits`` decimals."""
     return round_ratio(part, whole, digits, num_scale=scale, den_scale=scale, times=100)

@@ -40,7 +40,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component of every node: ``node``, ``component`` (smallest node of its component).
 
     ``nodes`` has one column ``node``; ``edges`` has columns ``a`` and ``b``.
@@ -48,15 +48,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     shared_folder(nodes.sparkSession)
     current = edges.select("a", "b").where(F.col("a") != F.col("b")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint()
         changed = nxt.join(current, ["a", "b"], "left_anti").limit(1).count() + \
             current.join(nxt, ["a", "b"], "left_anti").limit(1).count()
         current = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     stars = current.groupBy("a").agg(F.min("b").alias("component"))
     return (nodes.select("node").distinct().join(stars.withColumnRenamed("a", "node"), "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))

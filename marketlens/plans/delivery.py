@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.numeric import exact_mean, percent, round_ratio, rounded_days_per_row
+from marketlens.functions.numeric import mean_duration, exact_mean, percent, round_ratio, rounded_days_per_row
 from marketlens.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, elapsed_micros, sum_micros
 from marketlens.operators.bands import band
 from marketlens.operators.ranking import exact_percentiles, top_n
@@ -62,9 +62,9 @@ def delivery_speed_by_review(spark: SparkSession, source: object) -> DataFrame:
                 sum_micros(F.col("_took")).alias("_took_sum"), F.count("_took").alias("_took_n"),
                 sum_micros(F.col("_early")).alias("_early_sum"), F.count("_early").alias("_early_n"))
            .withColumn("avg_delivery_days",
-                       round_ratio(F.col("_took_sum"), F.col("_took_n") * MICROS_PER_DAY, 1))
+                       mean_duration(F.col("_took_sum"), F.col("_took_n"), MICROS_PER_DAY))
            .withColumn("no_of_days_arrived_earlier",
-                       round_ratio(F.col("_early_sum"), F.col("_early_n") * MICROS_PER_DAY, 1))
+                       mean_duration(F.col("_early_sum"), F.col("_early_n"), MICROS_PER_DAY))
            .orderBy(F.col("review_score").desc_nulls_first()))
     return typed(out, "review_score int, total_orders bigint, avg_delivery_days decimal(38,1), "
                       "no_of_days_arrived_earlier decimal(38,1)")
@@ -154,7 +154,7 @@ def estimate_accuracy_by_state(spark: SparkSession, source: object) -> DataFrame
     joined = orders.join(m.customers.select("customer_id", "customer_state"), "customer_id")
     grouped = joined.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("orders"), *[sum_micros(F.col(c)).alias(f"{c}s") for c in ("_p", "_a", "_m")])
-    days = F.col("orders") * MICROS_PER_DAY
+    days = F.col("orders").cast("decimal(20,0)") * MICROS_PER_DAY
     out = (grouped.withColumn("avg_promised_days", round_ratio(F.col("_ps"), days, 1))
            .withColumn("avg_actual_days", round_ratio(F.col("_as"), days, 1))
            .withColumn("avg_margin_days", round_ratio(F.col("_ms"), days, 1)))
@@ -169,7 +169,7 @@ def review_response_time(spark: SparkSession, source: object) -> DataFrame:
     out = (rows.groupBy("review_score")
            .agg(F.count(F.lit(1)).alias("reviews"), F.count("_w").alias("answered"),
                 sum_micros(F.col("_w")).alias("_sum"), F.max("_w").alias("_max"))
-           .withColumn("avg_answer_hours", round_ratio(F.col("_sum"), F.col("answered") * MICROS_PER_HOUR, 1))
+           .withColumn("avg_answer_hours", mean_duration(F.col("_sum"), F.col("answered"), MICROS_PER_HOUR))
            .withColumn("max_answer_hours", round_ratio(F.col("_max"), F.lit(MICROS_PER_HOUR), 1)))
     return typed(out, "review_score int, reviews bigint, answered bigint, avg_answer_hours decimal(38,1), "
                       "max_answer_hours decimal(38,1)")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def product_copurchase_components(spark: SparkSession, source: object) -> DataFr
     return typed(out, "product_id bigint, component_id bigint, component_size bigint")
 
 
-def category_fill_by_copurchase(spark: SparkSession, source: object, max_rounds: int = 50) -> DataFrame:
+def category_fill_by_copurchase(spark: SparkSession, source: object) -> DataFrame:
     """Fill missing product categories from products bought in the same orders.
 
     In each round, every product still without a category takes the category
@@ -59,7 +61,7 @@ def category_fill_by_copurchase(spark: SparkSession, source: object, max_rounds:
     known = (m.products.select("product_id", "product_category_name")
              .withColumn("filled_round", F.when(F.col("product_category_name").isNotNull(), F.lit(0)))
              .checkpoint())
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         labelled = lines.join(known.where(F.col("product_category_name").isNotNull()), "product_id")
         per_order = (labelled.groupBy("order_id", "product_category_name")
                      .agg(F.count(F.lit(1)).alias("votes")))

@@ -128,7 +128,7 @@ def review_score_model(spark: SparkSession, source: object) -> DataFrame:
     rows = rows.fillna(0.0, subset=list(numeric))
     train, test = _split(rows)
     model = Pipeline(stages=_encoded(numeric, PURCHASE_CATEGORICAL) + [
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=3)]).fit(train)
+        GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=3)]).fit(train)
     out = model.transform(test).select("order_id", _positive().alias("low_score_probability"))
     return typed(out, "order_id bigint, low_score_probability double")
 
@@ -144,7 +144,7 @@ def late_delivery_model(spark: SparkSession, source: object) -> DataFrame:
             .fillna(0.0, subset=list(PURCHASE_NUMERIC)))
     train, test = _split(rows)
     model = Pipeline(stages=_encoded(PURCHASE_NUMERIC, PURCHASE_CATEGORICAL) + [
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=5)]).fit(train)
+        GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=5)]).fit(train)
     out = model.transform(test).select("order_id", _positive().alias("late_probability"))
     return typed(out, "order_id bigint, late_probability double")
 
@@ -158,7 +158,7 @@ def delivery_days_model(spark: SparkSession, source: object) -> DataFrame:
             .fillna(0.0, subset=list(PURCHASE_NUMERIC)))
     train, test = _split(rows)
     model = Pipeline(stages=_encoded(PURCHASE_NUMERIC, PURCHASE_CATEGORICAL) + [
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=7,
+        GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=7,
                      lossType="absolute")]).fit(train)
     out = model.transform(test).select("order_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_days"))
     return typed(out, "order_id bigint, predicted_days double")
@@ -179,7 +179,7 @@ def review_sentiment_model(spark: SparkSession, source: object) -> DataFrame:
     model = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}]+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.05)]).fit(train)
     out = model.transform(test).select("review_id", "order_id", _positive().alias("positive_probability"))
     return typed(out, "review_id bigint, order_id bigint, positive_probability double")
@@ -259,13 +259,12 @@ def product_recommendations(spark: SparkSession, source: object, k: int = 10,
     return typed(out, "customer_unique_id bigint, product_id bigint, rank int, score double")
 
 
-def monthly_revenue_forecast(spark: SparkSession, source: object, horizon: int = 3,
-                             history: int = 12) -> DataFrame:
+def monthly_revenue_forecast(spark: SparkSession, source: object, horizon: int = 3) -> DataFrame:
     """Forecast paid revenue of the next ``horizon`` months.
 
     Paid revenue is the payment total of orders not canceled or unavailable,
     by purchase month.  The last month of the data is partial and left out;
-    a linear trend over the ``history`` complete months before it gives the
+    a linear trend over all complete months before it gives the
     forecast.  The history has one row per month, so the model is small.
     """
     m = marketplace(spark, source)
@@ -274,7 +273,7 @@ def monthly_revenue_forecast(spark: SparkSession, source: object, horizon: int =
                .groupBy(F.trunc(PURCHASE, "month").alias("month_start")).agg(F.sum("paid").alias("revenue")))
     indexed = monthly.withColumn("t", F.months_between("month_start", F.lit("2000-01-01").cast("date")).cast("double"))
     last = indexed.select(F.max("t")).scalar()
-    train = (indexed.where(F.col("t") < last).where(F.col("t") >= last - history)
+    train = (indexed.where(F.col("t") < last)
              .select(F.array("t").alias("_t"), F.col("revenue").cast("double").alias("label")))
     train = train.select(vector_from("_t"), "label")
     model = LinearRegression(featuresCol="features", labelCol="label").fit(train)

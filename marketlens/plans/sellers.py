@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.numeric import exact_mean, percent, round_ratio
+from marketlens.functions.numeric import mean_duration, exact_mean, percent, round_ratio
 from marketlens.functions.time import MICROS_PER_DAY, elapsed_micros, sum_micros
 from marketlens.operators.ranking import global_index, rank_tiers, top_n, top_n_per_group, top_ranked
 from marketlens.plans.common import delivered_lines, reviews_per_order
@@ -196,6 +196,6 @@ def seller_customer_state_flow(spark: SparkSession, source: object) -> DataFrame
     out = (joined.groupBy("seller_state", "customer_state")
            .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"),
                 F.sum("_took_sum").alias("_s"), F.sum("_took_n").alias("_n"))
-           .withColumn("avg_delivery_days", round_ratio(F.col("_s"), F.col("_n") * MICROS_PER_DAY, 1)))
+           .withColumn("avg_delivery_days", mean_duration(F.col("_s"), F.col("_n"), MICROS_PER_DAY)))
     return typed(out, "seller_state string, customer_state string, lines bigint, revenue decimal(38,2), "
                       "avg_delivery_days decimal(38,1)")

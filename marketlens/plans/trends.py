@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.numeric import percent, round_ratio
+from marketlens.functions.numeric import mean_duration, percent, round_ratio
 from marketlens.functions.time import MICROS_PER_HOUR, elapsed_micros, month_label, sum_micros
 from marketlens.operators.profiling import share_of_total
 from marketlens.operators.series import period_growth
@@ -150,7 +150,7 @@ def order_stage_lags(spark: SparkSession, source: object) -> DataFrame:
         aggs += [sum_micros(F.col(s)).alias(f"{s}_sum"), F.count(s).alias(f"{s}_n")]
     grouped = stages.groupBy("month").agg(*aggs)
     for s, name in (("_approve", "approve_hours"), ("_carrier", "carrier_hours"), ("_transit", "transit_hours")):
-        grouped = grouped.withColumn(name, round_ratio(F.col(f"{s}_sum"), F.col(f"{s}_n") * MICROS_PER_HOUR, 1))
+        grouped = grouped.withColumn(name, mean_duration(F.col(f"{s}_sum"), F.col(f"{s}_n"), MICROS_PER_HOUR))
     return typed(grouped, "month string, orders bigint, approve_hours decimal(38,1), "
                           "carrier_hours decimal(38,1), transit_hours decimal(38,1)")
 
