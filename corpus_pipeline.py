@@ -23,8 +23,12 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _kept(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose row number is the ``doc_id`` of ``ids``."""
-    return rows.join(ids.select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")
+    """The documents whose row number is the ``doc_id`` of ``ids``.
+
+    Row numbers are unique, so each task hashes its even share of them and
+    the texts pass by unsorted.
+    """
+    return rows.join(ids.select(F.col("doc_id").alias("row")).hint("shuffle_hash"), "row", "left_semi").select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     rows, texts = _numbered(docs)
     plan, _ = mixing.mix(mixing.measured(texts))
     taken = plan.where("copies > 0").select(F.col("doc_id").alias("row"), F.explode(F.sequence(F.lit(1), "copies")))
-    return rows.join(taken.select("row"), "row").select("doc.*")
+    return rows.join(taken.select("row").hint("shuffle_hash"), "row").select("doc.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import written
@@ -98,48 +98,66 @@ def measured(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select("doc_id", F.array("source").alias("sources"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *more)
 
 
+def fill(parts: dict[int, int], room: float) -> tuple[int | None, float]:
+    """The first part, in order, that no longer fits into ``room`` (none if all do), and the room left before it."""
+    for part in sorted(parts):
+        if parts[part] > room:
+            return part, room
+        room -= parts[part]
+    return None, room
+
+
 def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, copies: int = 2, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """How often to take each document, and the sources' targets.
 
     ``docs`` has ``doc_id``, ``sources`` (an array; null is a source like any
-    other) and ``size``.  Returns its rows with ``copies`` (0 to the given
-    limit), and a table of ``source``, ``source_size`` and ``target``.
-
-    What reaches the driver is one row for each set of sources.  The
-    documents of a set are dealt into 65,536 buckets by the seeded hash of
-    their id.  Whole buckets are taken up to the set's share, then the one
-    further document that comes closest to it.  Rows with the same id are
-    taken alike, and documents without words follow their bucket.
+    other, also in place of the array) and ``size``.  Returns its rows with
+    ``copies`` (0 to the given limit), and a table of ``source``,
+    ``source_size`` and ``target``.
+
+    The documents of a set of sources are dealt into 65,536 buckets by the
+    seeded hash of their id.  Whole buckets are taken up to the set's share,
+    then the one further document that comes closest to it.  The last bucket
+    is found in two steps, first among 256 runs of buckets and then within
+    one, so 256 sums for each set are all that reaches the driver.  Rows with
+    the same id are taken alike, and documents without words follow their
+    bucket.
     """
     spark = docs.sparkSession
-    key = F.to_json("sources", {"ignoreNullFields": "false"})
-    docs = written(docs.withColumn("members", key).withColumn("bucket", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BUCKETS)).cast("int")), "mix_documents")
-    rows = docs.groupBy("members").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).collect()
+    sources = F.coalesce("sources", F.array(F.lit(None).cast("string")))
+    draw = F.xxhash64("doc_id", F.lit(seed))
+    rows = written(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.to_json(sources, {"ignoreNullFields": "false"}).alias("members"),
+                               draw.alias("draw"), F.pmod(draw, F.lit(BUCKETS)).cast("int").alias("bucket")), "mix_documents")
+    size, run = F.col("doc.size"), F.shiftright("bucket", 8)
+    members, runs = {}, {}
+    for r in rows.groupBy("members", F.col("doc.sources").alias("sources"), run.alias("run")).agg(F.sum(size).alias("size")).collect():
+        members[r.members] = [None] if r.sources is None else sorted(set(r.sources), key=lambda s: (s is None, s or ""))
+        own = runs.setdefault(r.members, {})
+        own[r.run] = own.get(r.run, 0) + (r.size or 0)
+    words = {m: sum(own.values()) for m, own in runs.items()}
     sizes: dict = {}
-    for r in rows:
-        for s in set(r.sources):
-            sizes[s] = sizes.get(s, 0) + r.size
-    total = sum(r.size for r in rows)
-    overlap = sum(sizes.values()) or 1
-    targets = quotas(sizes, weights, share * total / overlap, copies)
-    taken = route({r.members: r.size for r in rows}, {r.members: list(set(r.sources)) for r in rows}, targets, copies)
-    plan = []
-    for r in rows:
-        whole = min(copies, int((taken[r.members] + 0.5) // r.size)) if r.size else 1
-        plan.append((r.members, whole, max(0.0, taken[r.members] - whole * r.size) if whole < copies else 0.0))
-    plan = F.broadcast(spark.createDataFrame(plan, "members string, whole int, rest double"))
-    filled = docs.groupBy("members", "bucket").agg(F.sum("size").alias("size")).withColumn("upto", F.sum("size").over(Window.partitionBy("members").orderBy("bucket")))
-    # the buckets within each set's rest, and what is still open after them
-    edge = (plan.join(filled, "members", "left").groupBy("members", "whole", "rest")
-            .agg(F.coalesce(F.max(F.when(F.col("upto") <= F.col("rest"), F.struct("bucket", "upto"))), F.struct(F.lit(-1).alias("bucket"), F.lit(0).cast("long").alias("upto"))).alias("edge"))
-            .select("members", "whole", F.when(F.col("rest") > 0, F.col("edge.bucket")).otherwise(-1).alias("last"), (F.col("rest") - F.when(F.col("rest") > 0, F.col("edge.upto")).otherwise(0)).alias("open")))
-    edge = F.broadcast(spark.createDataFrame(edge.collect(), edge.schema))
-    off = F.abs(F.col("size") - F.col("open"))
-    one_more = (docs.join(edge, "members").where((F.col("bucket") > F.col("last")) & (off < F.col("open")))
-                .groupBy("members").agg(F.min(F.struct(off.alias("off"), F.xxhash64("doc_id", F.lit(seed)).alias("draw"), F.col("doc_id").alias("extra"))).alias("best"))
-                .select("members", F.col("best.extra").alias("extra")))
-    chosen = docs.join(edge, "members").join(F.broadcast(one_more), "members", "left")
-    again = (F.col("bucket") <= F.col("last")) | F.coalesce(F.col("doc_id") == F.col("extra"), F.lit(False))
-    names = [c for c in docs.columns if c not in ("members", "bucket")]
+    for m, own in members.items():
+        for s in own:
+            sizes[s] = sizes.get(s, 0) + words[m]
+    targets = quotas(sizes, weights, share * sum(words.values()) / (sum(sizes.values()) or 1), copies)
+    taken = route(words, members, targets, copies)
+
+    whole = {m: min(copies, int((taken[m] + 0.5) // n)) if n else 1 for m, n in words.items()}
+    rest = {m: max(0.0, taken[m] - whole[m] * n) if whole[m] < copies else 0.0 for m, n in words.items()}
+    edge = {m: fill(runs[m], rest[m]) if rest[m] else (0, 0.0) for m in words}
+    split = spark.createDataFrame([(m, at) for m, (at, _) in edge.items() if rest[m] and at is not None], "members string, run int")
+    buckets: dict = {}
+    for r in rows.withColumn("run", run).join(F.broadcast(split), ["members", "run"]).groupBy("members", "bucket").agg(F.sum(size).alias("size")).collect():
+        buckets.setdefault(r.members, {})[r.bucket] = r.size or 0
+    for m, own in buckets.items():
+        edge[m] = fill(own, edge[m][1])
+    # buckets before "until" are taken once more, which leaves "open" words to one further document
+    plan = F.broadcast(spark.createDataFrame([(m, whole[m], BUCKETS if until is None else until, float(open_)) for m, (until, open_) in edge.items()],
+                                             "members string, whole int, until int, open double"))
+    planned = rows.join(plan, "members")
+    off = F.abs(size - F.col("open"))
+    one_more = (planned.where((F.col("bucket") >= F.col("until")) & (off < F.col("open"))).groupBy("members", off.alias("off")).agg(F.min("draw").alias("draw"))
+                .groupBy("members").agg(F.min(F.struct("off", "draw")).alias("best")).select("members", F.col("best.draw").alias("extra")))
+    again = (F.col("bucket") < F.col("until")) | F.coalesce(F.col("draw") == F.col("extra"), F.lit(False))
     table = spark.createDataFrame([(s, sizes[s], float(targets[s])) for s in sizes], "source string, source_size long, target double")
-    return chosen.select(*names, (F.col("whole") + again.cast("int")).alias("copies")), table
+    return planned.join(F.broadcast(one_more), "members", "left").select("doc.*", (F.col("whole") + again.cast("int")).alias("copies")), table

@@ -29,6 +29,15 @@ def test_mix_meets_targets(spark):
     assert all(abs(got[s] - want[s]) <= 0.01 * want[s] for s in want)
 
 
+def test_mix_of_odd_rows(spark):
+    schema = "doc_id long, sources array<string>, size long, bucket string, members int"
+    odd = [(None, None, 5, "b", 1), (1, [None], 0, None, None), (1, [None], 0, None, None), (2, ["x", "y"], 1_000_000, "", 2), (3, ["y"], 7, "", 3), (4, [], 3, "", 4)]
+    docs, _ = mixing.mix(spark.createDataFrame(odd, schema))
+    assert docs.columns == ["doc_id", "sources", "size", "bucket", "members", "copies"]
+    assert sorted(map(str, (tuple(r)[:5] for r in docs.collect()))) == sorted(map(str, odd))
+    assert mixing.mix(spark.createDataFrame([], schema))[0].count() == 0
+
+
 def test_linked_credentials(spark):
     # all credentials are made up for the test
     access, key = "AKIA" + "Q7" * 8, "aB3/" * 10
