@@ -37,22 +37,6 @@ def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def as_event_time(ts: Column | str) -> Column:
-    """A wall-clock ``timestamp_ntz`` as a ``timestamp`` with the same digits in UTC.
-
-    Streaming watermarks need ``timestamp``; this mapping does not depend on
-    the session time zone, so hourly windows stay aligned to wall-clock hours.
-    """
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ts))
-
-
-def from_event_time(ts: Column | str) -> Column:
-    """Inverse of ``as_event_time``."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())
-
-
 def hour_start(ts: Column | str) -> Column:
     """Start of the hour of a ``timestamp_ntz``, by wall clock (no time zone involved)."""
     ts = F.col(ts) if isinstance(ts, str) else ts

@@ -5,16 +5,17 @@ State kept under one folder:
 * ``processed/`` -- paths of input files already consumed;
 * ``orders/``    -- distinct order rows (order_id, month, delivered), partitioned by hash bucket of order_id;
 * ``payments/``  -- distinct payment rows (order_id, payment_sequential, payment_value), same buckets;
-* ``monthly/``   -- one row per month: delivered orders with payments and their revenue;
-* ``trend/``     -- the published trend.
+* ``monthly/``   -- one row per month: delivered orders with payments and their revenue, in versions;
+* ``trend/``     -- the published trend, in versions.
 
 A refresh reads only files not yet processed, anti-joins their rows against
 the stored rows of the buckets they touch (so repeats count once, also across
 batches), recomputes the monthly totals of the months that hold one of the
 new rows' orders, and rebuilds the trend from the small monthly table, which
 also updates the growth of the month after each changed month.  Every step
-can be repeated without changing the result, and the file log is written
-last, so a refresh that fails midway is simply run again.
+can be repeated without changing the result, a version counts only once it is
+complete, and the file log is written last, so a refresh that fails midway is
+simply run again.
 """
 
 from __future__ import annotations
@@ -28,13 +29,18 @@ from marketlens.functions.time import month_label
 from marketlens.plans.output import typed
 from marketlens.plans.revenue import trend_from_monthly
 from marketlens.plans.status import with_bucket
+from marketlens.sources.stored import append_new, latest_version, read_stored, write_version
 from marketlens.sources.tables import conform
-from marketlens.sources.workspace import path_exists, run_folder, shared_folder
+from marketlens.sources.workspace import run_folder, shared_folder
 from marketlens.streaming.io import table_folder
 
 TREND_COLUMNS = ("month string, total_orders bigint, revenue decimal(38,2), prev_month_revenue decimal(38,2), "
                  "mom_growth_percent decimal(38,1)")
 
+ORDER_COLUMNS = "order_id bigint, month string, delivered boolean, bucket int"
+PAYMENT_COLUMNS = "order_id bigint, payment_sequential int, payment_value decimal(18,2), bucket int"
+MONTHLY_COLUMNS = "month string, total_orders bigint, revenue decimal(38,2)"
+
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Data files under ``path`` (the path itself when it is a file), as fully qualified names."""
@@ -57,19 +63,9 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def _new_files(spark: SparkSession, state: str, paths: list[str]) -> list[str]:
-    log = os.path.join(state, "processed")
-    if not paths or not path_exists(spark, log):
-        return paths
-    seen = {r.path for r in spark.read.parquet(log).select("path").collect()}
-    return [p for p in paths if p not in seen]
-
-
-def _store_new(spark: SparkSession, rows: DataFrame, table: str, keys: list[str], touched: list[int]) -> None:
-    """Append rows whose keys are not stored yet in the touched buckets of ``table``."""
-    if path_exists(spark, table):
-        stored = spark.read.parquet(table).where(F.col("bucket").isin(touched)).select(*keys)
-        rows = rows.join(stored, keys, "left_anti")
-    rows.write.mode("append").partitionBy("bucket").parquet(table)
+    found = spark.createDataFrame([(p,) for p in paths], "path string")
+    known = read_stored(spark, os.path.join(state, "processed"), "path string")
+    return [r.path for r in found.join(known, "path", "left_anti").collect()]
 
 
 def land_files(spark: SparkSession, state: str, order_files: list[str], payment_files: list[str]) -> list[str]:
@@ -85,33 +81,33 @@ def land_files(spark: SparkSession, state: str, order_files: list[str], payment_
     touched_ids = with_bucket(ids[0] if len(ids) == 1 else ids[0].unionByName(ids[1])).distinct().checkpoint()
     touched = [r.bucket for r in touched_ids.select("bucket").distinct().collect()]
     if orders is not None:
-        _store_new(spark, with_bucket(orders), os.path.join(state, "orders"), ["order_id"], touched)
+        append_new(with_bucket(orders), os.path.join(state, "orders"), ORDER_COLUMNS, ["order_id"], "bucket")
     if payments is not None:
-        _store_new(spark, with_bucket(payments), os.path.join(state, "payments"),
-                   ["order_id", "payment_sequential"], touched)
-    stored = spark.read.parquet(os.path.join(state, "orders")).where(F.col("bucket").isin(touched))
+        append_new(with_bucket(payments), os.path.join(state, "payments"), PAYMENT_COLUMNS,
+                   ["order_id", "payment_sequential"], "bucket")
+    stored = read_stored(spark, os.path.join(state, "orders"), ORDER_COLUMNS).where(F.col("bucket").isin(touched))
     months = stored.join(touched_ids.select("order_id"), "order_id").where("delivered").select("month").distinct()
     return [r.month for r in months.collect()]
 
 
 def publish(spark: SparkSession, state: str, months: list[str]) -> DataFrame:
     """Recompute the totals of ``months`` and rebuild the trend from the monthly table."""
-    monthly_path, trend_path = os.path.join(state, "monthly"), os.path.join(state, "trend")
-    orders_path, payments_path = os.path.join(state, "orders"), os.path.join(state, "payments")
-    if months and path_exists(spark, orders_path) and path_exists(spark, payments_path):
-        orders = spark.read.parquet(orders_path).where(F.col("delivered") & F.col("month").isin(months))
-        paid = spark.read.parquet(payments_path).groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
-        fresh = (orders.join(paid, "order_id").groupBy("month")
-                 .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("paid").alias("revenue")))
-        kept = (spark.read.parquet(monthly_path).where(~F.col("month").isin(months))
-                if path_exists(spark, monthly_path) else None)
-        table = fresh if kept is None else kept.unionByName(fresh)
-        table.checkpoint().write.mode("overwrite").parquet(monthly_path)
-    if not path_exists(spark, monthly_path):
+    monthly_table, trend_table = os.path.join(state, "monthly"), os.path.join(state, "trend")
+    monthly = latest_version(spark, monthly_table)
+    if months:
+        orders = read_stored(spark, os.path.join(state, "orders"), ORDER_COLUMNS).where(F.col("delivered") & F.col("month").isin(months))
+        payments = read_stored(spark, os.path.join(state, "payments"), PAYMENT_COLUMNS)
+        # joined before grouping, so that only payments of the affected orders are summed
+        paid = (orders.select("order_id", "month").join(payments.select("order_id", "payment_value"), "order_id")
+                .groupBy("order_id", "month").agg(F.sum("payment_value").alias("paid")))
+        table = typed(paid.groupBy("month").agg(F.count(F.lit(1)).alias("total_orders"), F.sum("paid").alias("revenue")), MONTHLY_COLUMNS)
+        if monthly is not None:
+            table = read_stored(spark, monthly, MONTHLY_COLUMNS).where(~F.col("month").isin(months)).unionByName(table)
+        monthly = write_version(table, monthly_table)
+    if monthly is None:
         return spark.createDataFrame([], TREND_COLUMNS)
-    trend = trend_from_monthly(spark.read.parquet(monthly_path))
-    trend.checkpoint().write.mode("overwrite").parquet(trend_path)
-    return spark.read.parquet(trend_path)
+    trend = typed(trend_from_monthly(read_stored(spark, monthly, MONTHLY_COLUMNS)), TREND_COLUMNS)
+    return read_stored(spark, write_version(trend, trend_table), TREND_COLUMNS)
 
 
 def refresh_monthly_trend(spark: SparkSession, orders_path: str, payments_path: str, state: str) -> DataFrame:

@@ -17,12 +17,3 @@ def typed(df: DataFrame, columns: str) -> DataFrame:
         name, dtype = part.split(None, 1)
         cols.append(F.col(name).cast(dtype).alias(name))
     return df.select(*cols)
-
-
-def sql_text(module_file: str, name: str) -> str:
-    """Text of the reference SQL ``sql/<name>.sql`` beside a plans module."""
-    import os
-
-    path = os.path.join(os.path.dirname(module_file), "sql", f"{name}.sql")
-    with open(path, encoding="utf-8") as fh:
-        return fh.read()

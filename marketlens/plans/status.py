@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.ranking import with_successor
 from marketlens.plans.output import typed
+from marketlens.sources.stored import append_new, read_stored
 from marketlens.sources.tables import marketplace
-from marketlens.sources.workspace import path_exists, run_folder, shared_folder
+from marketlens.sources.workspace import run_folder
 
 STATE_COLUMNS = ("order_id bigint, customer_id bigint, order_purchase_timestamp timestamp_ntz, "
                  "order_status string, status_changed_at timestamp_ntz, last_update_id bigint")
 
-# Number of hash buckets of order_id in stored state and history tables; a
-# merge rewrites only the buckets its events touch.
+# Number of hash buckets of order_id in stored tables; a merge looks for known
+# rows only in the buckets that its own rows fall into.
 STATE_BUCKETS = 64
 
 
@@ -43,9 +44,8 @@ def winning_events(updates: DataFrame) -> DataFrame:
 def order_state(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Current order state: the export full-outer-joined to the winning events.
 
-    Both inputs are partitioned on ``order_id`` after repeat removal, so the
-    grouping and the join need no further shuffle.  Keeps the winner's
-    arrival time (``status_ingested_at``) so later merges can compare events.
+    Keeps the winner's arrival time (``status_ingested_at``) so later merges
+    can compare events.
     """
     export = orders.select("order_id", "customer_id", "order_purchase_timestamp",
                            F.col("order_status").alias("export_status"))
@@ -138,33 +138,23 @@ def status_history(updates: DataFrame) -> DataFrame:
                          F.col("next_update_id").isNull().alias("is_current"), *extra)
 
 
-def merge_status_history(spark: SparkSession, target: str, new_events: DataFrame) -> None:
-    """Merge new feed events into a stored history table.
+EVENT_COLUMNS = ("update_id bigint, order_id bigint, order_status string, status_at timestamp_ntz, "
+                 "ingested_at timestamp_ntz, bucket int")
 
-    Only buckets holding orders with new events are read and rewritten: their
-    stored rows become events again (with the arrival time kept in the
-    table), are combined with the new events, repeats removed, and the
-    intervals recomputed.
+
+def merge_status_history(spark: SparkSession, target: str, new_events: DataFrame) -> DataFrame:
+    """Add new feed events to the history stored at ``target`` and return the whole history.
+
+    The history is stored as its distinct events, so a merge appends the new
+    ones and leaves every stored file as it is.  A new event closes the
+    interval before it when the history is read.
     """
     events = with_bucket(new_events.select("update_id", "order_id", "order_status", "status_at", "ingested_at"))
-    touched = [r.bucket for r in events.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    shared_folder(spark)
-    if path_exists(spark, target):
-        stored = spark.read.parquet(target).where(F.col("bucket").isin(touched))
-        old = stored.select("update_id", "order_id", "order_status", F.col("valid_from").alias("status_at"),
-                            "ingested_at", "bucket")
-        events = events.unionByName(old)
-    merged = events.dropDuplicates(["update_id"])
-    history = status_history(merged)
-    (history.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(target))
+    append_new(events, target, EVENT_COLUMNS, ["update_id"], "bucket")
+    return status_history(read_stored(spark, target, EVENT_COLUMNS))
 
 
 def order_status_history(spark: SparkSession, source: object, target: str | None = None) -> DataFrame:
-    """History table of order statuses from the feed, written by bucket and read back."""
+    """Every status of every order with the time it was valid, from the feed merged into the stored history."""
     m = marketplace(spark, source)
-    target = target or run_folder(spark, "status_history")
-    merge_status_history(spark, target, m.updates)
-    return typed(spark.read.parquet(target), HISTORY_COLUMNS)
+    return typed(merge_status_history(spark, target or run_folder(spark, "status_history"), m.updates), HISTORY_COLUMNS)

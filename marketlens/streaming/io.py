@@ -1,14 +1,13 @@
-"""Stream sources and idempotent table sinks."""
+"""Reading tables as file streams."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketlens.sources.tables import SCHEMAS, marketplace
-from marketlens.sources.workspace import is_directory, path_exists, shared_folder
+from marketlens.sources.tables import SCHEMAS
+from marketlens.sources.workspace import is_directory
 
 
 def table_folder(source: object) -> str:
@@ -37,52 +36,9 @@ def read_stream(spark: SparkSession, source: object, name: str, max_files: int |
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def upsert_partitions(batch: DataFrame, target: str, keys: list[str], partition: str) -> None:
-    """Replace rows of ``target`` that share ``keys`` with rows of ``batch``.
-
-    Only the partitions (values of ``partition``) present in the batch are
-    read and rewritten.  The merged rows are checkpointed before the write so
-    the write does not read the files it replaces.  Rewriting the same batch
-    again gives the same table.
-    """
-    spark = batch.sparkSession
-    shared_folder(spark)
-    touched = [r[0] for r in batch.select(partition).distinct().collect()]
-    if not touched:
-        return
-    merged = batch
-    if path_exists(spark, target):
-        stored = spark.read.parquet(target).where(F.col(partition).isin(touched))
-        merged = stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    (merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(target))
-
-
 def run_available(writer, checkpoint: str) -> None:
     """Start a stream on everything available now, and wait until it is processed."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-__all__ = ["marketplace", "read_stream", "run_available", "table_folder", "upsert_partitions"]
-
-
-def append_new_events(batch: DataFrame, events: str, key: str, partition: str) -> list:
-    """Append rows of ``batch`` whose ``key`` is not yet in the ``events`` table.
-
-    Copies of a row share its partition value, so the anti-join only reads
-    the key column of the partitions the batch touches.  A replayed batch
-    appends nothing.  Returns the touched partition values.
-    """
-    spark = batch.sparkSession
-    fresh = batch.dropDuplicates([key])
-    touched = [r[0] for r in fresh.select(partition).distinct().collect()]
-    if not touched:
-        return touched
-    if path_exists(spark, events):
-        seen = spark.read.parquet(events).where(F.col(partition).isin(touched)).select(key)
-        fresh = fresh.join(seen, key, "left_anti")
-    fresh.write.mode("append").partitionBy(partition).parquet(events)
-    return touched

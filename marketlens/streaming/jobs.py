@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.time import hour_start
 from marketlens.plans.output import typed
-from marketlens.plans.status import STATE_COLUMNS, merge_order_state, order_state, with_bucket, write_order_state
+from marketlens.plans.status import STATE_COLUMNS, merge_order_state, order_state, winning_events
+from marketlens.sources.stored import append_new, latest_version, read_stored, write_version
 from marketlens.sources.tables import SCHEMAS, marketplace
-from marketlens.sources.workspace import path_exists, run_folder, shared_folder
-from marketlens.streaming.io import append_new_events, read_stream, run_available
+from marketlens.sources.workspace import run_folder
+from marketlens.streaming.io import read_stream, run_available
 
 FEED_COLUMNS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["order_updates"].fields)
 
@@ -23,42 +24,57 @@ def _folders(spark: SparkSession, job: str, target: str | None, checkpoint: str
     return (target or os.path.join(base, "table"), checkpoint or os.path.join(base, "checkpoint"))
 
 
-def apply_feed_batch(batch: DataFrame, state: str) -> None:
-    """Merge one micro-batch of feed events into the bucketed order state table.
+MERGED_COLUMNS = f"{STATE_COLUMNS}, status_ingested_at timestamp_ntz"
+CHANGE_COLUMNS = ("order_id bigint, order_status string, status_at timestamp_ntz, ingested_at timestamp_ntz, "
+                  "update_id bigint")
 
-    Only buckets holding orders of the batch are read and rewritten; the
-    merge keeps the winning event per order, so replaying a batch after a
-    failure changes nothing.
+
+def _changes(version: str) -> str:
+    """Where the changes since a version of the order state are kept."""
+    folder, name = os.path.split(version)
+    return os.path.join(folder, name.replace("version", "changes"))
+
+
+def apply_feed_batch(batch: DataFrame, version: str) -> None:
+    """Append the winning event of each order in the batch to the changes of a state version.
+
+    No stored file is touched, and a batch applied again after a failure
+    changes nothing, because equal events win alike.
     """
-    spark = batch.sparkSession
-    shared_folder(spark)
-    events = with_bucket(batch).persist()
-    try:
-        touched = [r.bucket for r in events.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = spark.read.parquet(state).where(F.col("bucket").isin(touched))
-        merged = merge_order_state(stored, events.drop("bucket")).checkpoint()
-        write_order_state(merged, state)
-    finally:
-        events.unpersist()
+    winning_events(batch).withColumnRenamed("event_status", "order_status").write.mode("append").parquet(_changes(version))
+
+
+def current_order_state(spark: SparkSession, state: str) -> DataFrame:
+    """The latest complete version of the order state with the changes since."""
+    version = latest_version(spark, state)
+    return merge_order_state(read_stored(spark, version, MERGED_COLUMNS), read_stored(spark, _changes(version), CHANGE_COLUMNS))
+
+
+def compact_order_state(spark: SparkSession, state: str) -> None:
+    """Write the current order state as a new version without changes, while no stream is running on it."""
+    write_version(current_order_state(spark, state), state)
 
 
 def order_updates_stream_upsert(spark: SparkSession, source: object, state: str | None = None,
                                 checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Keep the current order state table up to date from the status feed read as a stream.
+    """Keep the current order state up to date from the status feed read as a stream.
 
-    The state starts from the order export when the table does not exist yet;
-    each micro-batch is merged into it.  Progress lives in ``checkpoint``, so
-    a restarted job resumes with the first unprocessed file.
+    The state starts from the order export unless a complete version exists;
+    each micro-batch appends its changes, which are merged on reading.
+    Progress lives in ``checkpoint``, so a restarted job resumes with the
+    first unprocessed file.
     """
     state, checkpoint = _folders(spark, "order_state_stream", state, checkpoint)
-    if not path_exists(spark, state):
+    version = latest_version(spark, state)
+    if version is None:
         m = marketplace(spark, source)
-        write_order_state(order_state(m.orders, m.updates.limit(0)), state)
+        version = write_version(order_state(m.orders, m.updates.limit(0)), state)
     stream = read_stream(spark, source, "order_updates", max_files)
-    run_available(stream.writeStream.foreachBatch(lambda df, _epoch: apply_feed_batch(df, state)), checkpoint)
-    return typed(spark.read.parquet(state), STATE_COLUMNS)
+    run_available(stream.writeStream.foreachBatch(lambda df, _epoch: apply_feed_batch(df, version)), checkpoint)
+    return typed(current_order_state(spark, state), STATE_COLUMNS)
+
+
+MONTHLY_FEED_COLUMNS = f"{FEED_COLUMNS}, month string"
 
 
 def _feed_month(df: DataFrame) -> DataFrame:
@@ -78,10 +94,10 @@ def order_updates_stream_dedupe(spark: SparkSession, source: object, target: str
     stream = read_stream(spark, source, "order_updates", max_files)
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        append_new_events(_feed_month(batch), target, "update_id", "month")
+        append_new(_feed_month(batch), target, MONTHLY_FEED_COLUMNS, ["update_id"], "month")
 
     run_available(stream.writeStream.foreachBatch(write), checkpoint)
-    return typed(spark.read.schema(SCHEMAS["order_updates"]).parquet(target), FEED_COLUMNS)
+    return typed(read_stored(spark, target, MONTHLY_FEED_COLUMNS), FEED_COLUMNS)
 
 
 WINDOW_COLUMNS = "window_start timestamp_ntz, order_status string, events bigint"
@@ -102,19 +118,18 @@ def status_change_windows(spark: SparkSession, source: object, target: str | Non
     stream = read_stream(spark, source, "order_updates", max_files)
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        touched = append_new_events(_feed_month(batch), events_table, "update_id", "month")
+        touched = append_new(_feed_month(batch), events_table, MONTHLY_FEED_COLUMNS, ["update_id"], "month")
         if not touched:
             return
-        events = spark.read.parquet(events_table).where(F.col("month").isin(touched))
+        months = [t for t in touched if t is not None]
+        events = read_stored(spark, events_table, MONTHLY_FEED_COLUMNS).where(F.col("month").isin(months) | F.col("month").isNull())
         counts = (events.groupBy("month", hour_start("status_at").alias("window_start"),
                                  "order_status")
                   .agg(F.count(F.lit(1)).alias("events")))
         counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target)
 
     run_available(stream.writeStream.foreachBatch(write), checkpoint)
-    if not path_exists(spark, target):
-        return typed(spark.createDataFrame([], WINDOW_COLUMNS), WINDOW_COLUMNS)
-    return typed(spark.read.parquet(target), WINDOW_COLUMNS)
+    return typed(read_stored(spark, target, f"{WINDOW_COLUMNS}, month string"), WINDOW_COLUMNS)
 
 
 def payment_method_stream(spark: SparkSession, source: object, target: str | None = None,

@@ -74,3 +74,15 @@ def test_interrupted_refresh_reruns_cleanly(spark):
     frames = {t: spark.read.parquet(os.path.join(inbox[t], "b0"), os.path.join(inbox[t], "b1")) for t in TABLES}
     want = revenue.monthly_revenue_trend(spark, frames)
     assert rows(got.select(*want.columns)) == rows(want)
+
+
+def test_refresh_after_failed_writes(spark):
+    """Unfinished files of a first and of a later refresh change nothing."""
+    src, state = folder("odd"), tempfile.mkdtemp(prefix="marketlens-inc3-")
+    for name in ("orders", "payments", "processed", "monthly/version-00000001", "trend/version-00000001"):
+        os.makedirs(os.path.join(state, name, "_temporary"))
+    want = rows(revenue.monthly_revenue_trend(spark, src))
+    assert rows(incremental.monthly_trend_incremental_refresh(spark, src, state)) == want
+    for name in ("monthly/version-00000003", "trend/version-00000003"):
+        os.makedirs(os.path.join(state, name, "_temporary"))
+    assert rows(incremental.monthly_trend_incremental_refresh(spark, src, state)) == want

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import folder
 from marketlens.plans import status
+from marketlens.sources.stored import latest_version
 from marketlens.sources.tables import SCHEMAS
 from marketlens.streaming import jobs
 from reference import normalized
@@ -82,6 +83,45 @@ def test_stream_upsert_resumes_after_restart(spark, split):
     assert rows(got) == rows(want)
 
 
+def files(path):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+
+def test_jobs_start_over_after_a_failed_first_write(spark, split):
+    """A write that fails leaves a folder without finished files; the job run again gives the full result."""
+    work = tempfile.mkdtemp(prefix="marketlens-failed-")
+    place = {name: os.path.join(work, name) for name in ("state", "feed", "windows/table", "windows/events", "history")}
+    for path in place.values():
+        os.makedirs(os.path.join(path, "_temporary"))
+    os.makedirs(os.path.join(place["state"], "version-00000001", "_temporary"))
+    run = lambda job, name: rows(job(spark, split, place[name], os.path.join(work, "progress", name), max_files=2))
+    raw = spark.read.parquet(os.path.join(split, "order_updates.parquet")).distinct()
+    assert run(jobs.order_updates_stream_upsert, "state") == rows(status.order_updates_upsert(spark, split, target=os.path.join(work, "batch")))
+    assert run(jobs.order_updates_stream_dedupe, "feed") == rows(raw.select(*[f.name for f in SCHEMAS["order_updates"].fields]))
+    assert sum(r[2] for r in jobs.status_change_windows(spark, split, place["windows/table"], os.path.join(work, "progress", "w")).collect()) == raw.count()
+    assert status.order_status_history(spark, split, place["history"]).count() == raw.count()
+
+
+def test_new_event_leaves_stored_files_alone(spark, split):
+    work = tempfile.mkdtemp(prefix="marketlens-append-")
+    state, history = os.path.join(work, "state"), os.path.join(work, "history")
+    before = jobs.order_updates_stream_upsert(spark, split, state, os.path.join(work, "progress")).collect()
+    length = status.order_status_history(spark, split, history).count()
+    stored = files(work)
+    order_id = next(r.order_id for r in before if r.last_update_id is not None)
+    event = spark.sql(f"select 10000000001L update_id, {order_id}L order_id, 'made up' order_status, timestamp_ntz'2030-01-01' status_at, timestamp_ntz'2030-01-01' ingested_at")
+    jobs.apply_feed_batch(event, latest_version(spark, state))
+    for _ in range(2):
+        after = status.merge_status_history(spark, history, event).where(f"order_id = {order_id}").collect()
+    assert stored.items() <= files(work).items()
+    for _ in range(2):
+        assert sorted(r.order_status == "made up" for r in jobs.current_order_state(spark, state).collect()) == [False] * (len(before) - 1) + [True]
+        jobs.compact_order_state(spark, state)
+    assert status.merge_status_history(spark, history, event.limit(0)).count() == length + 1
+    assert [r.order_status for r in after if r.is_current] == ["made up"]
+    assert sum(r.valid_to is not None and r.valid_to.year == 2030 for r in after) == 1
+
+
 def test_stream_dedupe_holds_each_event_once(spark, split):
     work = tempfile.mkdtemp(prefix="marketlens-dedupe-")
     got = jobs.order_updates_stream_dedupe(spark, split, target=os.path.join(work, "t"),
