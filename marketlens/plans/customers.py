@@ -15,6 +15,7 @@ from marketlens.operators.ranking import global_index, ntile_of
 from marketlens.plans.common import payments_per_order
 from marketlens.plans.output import typed
 from marketlens.sources.tables import marketplace
+from marketlens.sources.workspace import shared_folder
 
 PURCHASE = "order_purchase_timestamp"
 
@@ -51,7 +52,8 @@ def rfm_segments(spark: SparkSession, source: object, tiles: int = 5) -> DataFra
     ``global_index`` rather than a single-task window.
     """
     m = marketplace(spark, source)
-    rfm = rfm_frame(m).select("customer_unique_id", "recency_days", "frequency", "monetary")
+    shared_folder(spark)
+    rfm = rfm_frame(m).select("customer_unique_id", "recency_days", "frequency", "monetary").checkpoint()
     total = rfm.select(F.count(F.lit(1))).scalar()
     key = F.col("customer_unique_id").asc()
     scores = []

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import mean_duration, exact_mean, percent, round_ratio, rounded_days_per_row
@@ -109,7 +109,7 @@ def delivery_timeliness(spark: SparkSession, source: object) -> DataFrame:
                .agg(F.sum(weight).alias("total_orders"),
                     F.sum(F.col("actual_delivery_days") * weight).alias("_days"),
                     F.sum("score_sum").alias("_score"), F.sum("scored_rows").alias("_scored")))
-    total = grouped.select(F.sum("total_orders")).scalar()
+    total = F.sum("total_orders").over(Window.partitionBy())  # over the few categories
     out = (grouped.withColumn("pct_of_orders", percent(F.col("total_orders"), total))
            .withColumn("avg_actual_days", exact_mean(F.col("_days"), F.col("total_orders"), 1, scale=1))
            .withColumn("avg_review_score", exact_mean(F.col("_score"), F.col("_scored"), 2))

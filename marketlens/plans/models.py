@@ -29,10 +29,13 @@ from marketlens.plans.common import payments_per_order, reviews_per_order
 from marketlens.plans.customers import rfm_frame
 from marketlens.plans.output import typed
 from marketlens.sources.tables import marketplace
+from marketlens.sources.workspace import shared_folder
 
 CUTOFF = dt.datetime(2018, 6, 1)
 PURCHASE = "order_purchase_timestamp"
 
+# Days after the first order within which another one makes a repeat buyer.
+REPEAT_DAYS = 180
 
 # Persons who bought at most this many distinct products share one candidate
 # count for recommendations; above it the bands double.
@@ -81,15 +84,20 @@ PURCHASE_CATEGORICAL = ("customer_state", "seller_state", "category")
 
 
 def _encoded(numeric, categorical) -> list:
-    stages = []
-    for c in categorical:
-        stages += [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"),
-                   OneHotEncoder(inputCol=f"{c}_ix", outputCol=f"{c}_oh", handleInvalid="keep")]
-    stages.append(VectorAssembler(inputCols=list(numeric) + [f"{c}_oh" for c in categorical],
+    indexed, encoded = [f"{c}_ix" for c in categorical], [f"{c}_oh" for c in categorical]
+    stages = [StringIndexer(inputCols=list(categorical), outputCols=indexed, handleInvalid="keep"),
+              OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep")]
+    stages.append(VectorAssembler(inputCols=list(numeric) + encoded,
                                   outputCol="features", handleInvalid="keep"))
     return stages
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Feature rows computed once; fitting and predicting read them many times."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def _split(df: DataFrame, ts: str = PURCHASE) -> tuple[DataFrame, DataFrame]:
     cut = F.lit(CUTOFF).cast("timestamp_ntz")
     return df.where(F.col(ts) < cut), df.where(F.col(ts) >= cut)
@@ -125,7 +133,7 @@ def review_score_model(spark: SparkSession, source: object) -> DataFrame:
             .withColumn("entries", F.col("entries").cast("double")))
     numeric = PURCHASE_NUMERIC + ("delivery_days", "margin_days", "late", "undelivered", "approve_hours",
                                   "carrier_days", "paid", "entries", "installments")
-    rows = rows.fillna(0.0, subset=list(numeric))
+    rows = _stored(rows.fillna(0.0, subset=list(numeric)))
     train, test = _split(rows)
     model = Pipeline(stages=_encoded(numeric, PURCHASE_CATEGORICAL) + [
         GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=3)]).fit(train)
@@ -142,7 +150,7 @@ def late_delivery_model(spark: SparkSession, source: object) -> DataFrame:
             .withColumn("label", (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
                         .cast("double"))
             .fillna(0.0, subset=list(PURCHASE_NUMERIC)))
-    train, test = _split(rows)
+    train, test = _split(_stored(rows))
     model = Pipeline(stages=_encoded(PURCHASE_NUMERIC, PURCHASE_CATEGORICAL) + [
         GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=5)]).fit(train)
     out = model.transform(test).select("order_id", _positive().alias("late_probability"))
@@ -156,7 +164,7 @@ def delivery_days_model(spark: SparkSession, source: object) -> DataFrame:
             .where((F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull())
             .withColumn("label", _days(PURCHASE, "order_delivered_customer_date"))
             .fillna(0.0, subset=list(PURCHASE_NUMERIC)))
-    train, test = _split(rows)
+    train, test = _split(_stored(rows))
     model = Pipeline(stages=_encoded(PURCHASE_NUMERIC, PURCHASE_CATEGORICAL) + [
         GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=7,
                      lossType="absolute")]).fit(train)
@@ -186,19 +194,20 @@ def review_sentiment_model(spark: SparkSession, source: object) -> DataFrame:
 
 
 def repeat_buyer_model(spark: SparkSession, source: object) -> DataFrame:
-    """Probability that a person places another order, from facts of their first order.
+    """Probability that a person orders again within ``REPEAT_DAYS``, from facts of their first order.
 
-    Persons whose first order is before the cut-off train the model; the
-    others get predictions.  Features: the first order's basket, prices,
+    Persons whose time to return ended before the cut-off train the model, so
+    every label was known by then; persons whose first order is at or after the cut-off
+    get predictions.  Features: the first order's basket, prices,
     payments, delivery, review and states.
     """
     m = marketplace(spark, source)
     people = m.orders.join(m.customers.select("customer_id", "customer_unique_id"), "customer_id")
-    first_key = F.struct(F.col(PURCHASE), F.col("order_id"))
-    per_person = (people.groupBy("customer_unique_id")
-                  .agg(F.min(first_key).alias("_f"), F.count(F.lit(1)).alias("_orders"))
-                  .select("customer_unique_id", F.col("_f.order_id").alias("order_id"),
-                          (F.col("_orders") >= 2).cast("double").alias("label")))
+    first = (people.groupBy("customer_unique_id").agg(F.min(F.struct(F.col(PURCHASE), F.col("order_id"))).alias("_f"))
+             .select("customer_unique_id", F.col("_f.order_id").alias("first_id"), F.col(f"_f.{PURCHASE}").alias("first_at")))
+    again = (F.col("order_id") != F.col("first_id")) & (F.col(PURCHASE) < F.col("first_at") + F.expr(f"interval {REPEAT_DAYS} days"))
+    per_person = (people.join(first, "customer_unique_id").groupBy("customer_unique_id", F.col("first_id"))
+                  .agg(F.max(again.cast("double")).alias("label")).withColumnRenamed("first_id", "order_id"))
     reviews = reviews_per_order(m).select("order_id", (F.col("score_sum") / F.col("scored_rows")).alias("score"))
     rows = (per_person.join(purchase_features(m), "order_id")
             .join(payments_per_order(m), "order_id", "left").join(reviews, "order_id", "left")
@@ -206,8 +215,8 @@ def repeat_buyer_model(spark: SparkSession, source: object) -> DataFrame:
             .withColumn("delivery_days", _days(PURCHASE, "order_delivered_customer_date"))
             .withColumn("reviewed", F.col("score").isNotNull().cast("double")))
     numeric = PURCHASE_NUMERIC + ("paid", "delivery_days", "score", "reviewed")
-    rows = rows.fillna(0.0, subset=list(numeric))
-    train, test = _split(rows)
+    train, test = _split(_stored(rows.fillna(0.0, subset=list(numeric))))
+    train = train.where(F.col(PURCHASE) < F.lit(CUTOFF - dt.timedelta(days=REPEAT_DAYS)).cast("timestamp_ntz"))
     model = Pipeline(stages=_encoded(numeric, PURCHASE_CATEGORICAL) + [
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)]).fit(train)
     out = model.transform(test).select("customer_unique_id", _positive().alias("repeat_probability"))
