@@ -1,8 +1,9 @@
 """Text normalisation helpers.
 
 Spark has no built-in Unicode canonical decomposition, so accent removal is
-a vectorised pandas UDF.  Callers apply it to distinct spellings after
-aggregation, never to every row.
+a vectorised pandas UDF for names in any script.  Callers apply it to distinct
+spellings after aggregation, never to every row; running text takes
+``plain_latin``, which stays in built-in functions.
 """
 
 from __future__ import annotations
@@ -35,6 +36,17 @@ def normalized_name(col: Column | str) -> Column:
     return _fold_names(F.col(col) if isinstance(col, str) else col)
 
 
+# Small Latin letters with an accent, and the letters below the accents.
+ACCENTED = [c for c in map(chr, range(0xE0, 0x180)) if c.islower() and unicodedata.decomposition(c) and not unicodedata.decomposition(c).startswith("<")]
+UNACCENTED = [unicodedata.normalize("NFD", c)[0] for c in ACCENTED]
+
+
+def plain_latin(col: Column | str) -> Column:
+    """Lower-cased text without the accents of Latin letters."""
+    text = F.lower(F.col(col) if isinstance(col, str) else col)
+    return F.regexp_replace(F.translate(text, "".join(ACCENTED), "".join(UNACCENTED)), r"\p{M}+", "")
+
+
 def words(col: Column | str) -> Column:
     """Array of maximal runs of Unicode letters of the lower-cased text."""
     col = F.col(col) if isinstance(col, str) else col

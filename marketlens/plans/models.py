@@ -22,7 +22,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.text import normalized_name
+from marketlens.functions.text import plain_latin
 from marketlens.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, elapsed_micros, month_label
 from marketlens.operators.ranking import global_index
 from marketlens.plans.common import payments_per_order, reviews_per_order
@@ -181,7 +181,7 @@ def review_sentiment_model(spark: SparkSession, source: object) -> DataFrame:
     m = marketplace(spark, source)
     msg = F.col("review_comment_message")
     rows = (m.reviews.where(msg.isNotNull() & (F.length(F.trim(msg)) > 0) & (F.col("review_score") != 3))
-            .select("review_id", "order_id", "review_creation_date", normalized_name(msg).alias("text"),
+            .select("review_id", "order_id", "review_creation_date", plain_latin(msg).alias("text"),
                     (F.col("review_score") >= 4).cast("double").alias("label")))
     train, test = _split(rows, "review_creation_date")
     model = Pipeline(stages=[

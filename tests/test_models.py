@@ -99,3 +99,14 @@ def test_forecast_and_segments_shape(spark, src):
     seg = models.customer_segments_kmeans(spark, src)
     assert seg.select("segment").distinct().count() <= 4
     assert seg.count() == seg.select("customer_unique_id").distinct().count()
+
+
+def test_repeat_buyers_predicted_for_new_persons_at_a_plausible_rate(spark, src):
+    found = models.repeat_buyer_model(spark, src).collect()
+    m = marketplace(spark, src)
+    first = (m.orders.join(m.customers.select("customer_id", "customer_unique_id"), "customer_id")
+             .groupBy("customer_unique_id").agg(F.min(models.PURCHASE).alias("at"), F.count(F.lit(1)).alias("n")))
+    new = first.where(F.col("at") >= F.lit(models.CUTOFF).cast("timestamp_ntz")).select("customer_unique_id").collect()
+    assert sorted(r[0] for r in found) == sorted(r[0] for r in new)
+    share = first.select(F.avg((F.col("n") > 1).cast("double"))).first()[0]
+    assert 0 < sum(r.repeat_probability for r in found) / len(found) < 2 * share
