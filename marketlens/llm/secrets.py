@@ -20,7 +20,7 @@ BASE = {
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
 WEAK = {
-    "key": (r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40),
+    "key": (r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40),
     "endpoint": (r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?", 0, 1),
 }
 KINDS = [*BASE, *WEAK]

@@ -47,6 +47,14 @@ def test_linked_credentials(spark):
     assert found == {0: ["access", "key", "endpoint"], 1: [], 2: [], 3: []}
 
 
+def test_key_right_after_equals_sign(spark):
+    # both credentials are made up for the test
+    access, key = "AKIA" + "Q7" * 8, "aB3/" * 10
+    text = f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={key}\nENDPOINT=https://s3.example.org\n"
+    (row,) = secrets.find_secrets(spark.createDataFrame([(0, text)], "doc_id long, text string")).collect()
+    assert [(s.kind, text[s.start:s.end]) for s in row.spans] == [("access", access), ("key", key), ("endpoint", "https://s3.example.org")]
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     x = np.random.default_rng(1).standard_normal((400, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [1.0])]
