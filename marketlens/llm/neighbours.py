@@ -3,7 +3,8 @@
 Several tables each rotate all vectors pseudo-randomly, by sign flips and
 Hadamard transforms, and file a vector under the signed axis it then lies
 nearest to.  A query looks into the buckets of its nearest axes in every
-table; what it finds there is compared exactly.
+table; what it finds there is compared exactly.  An unusually long vector has
+large inner products at wider angles too, so it is filed under several axes.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from marketlens.llm.tables import written
 
 BUCKET_ROWS = 20_000
 QUERY_ROWS = 256
+MOST_AXES = 16  # that one stored vector is filed under in a table
 
 
 def rotate(vectors: np.ndarray, table: int, rounds: int = 3) -> np.ndarray:
@@ -43,8 +45,17 @@ def nearest_axes(vectors: np.ndarray, table: int, count: int) -> np.ndarray:
     return np.argsort(-np.concatenate([x, -x], 1), axis=1, kind="stable")[:, :count]
 
 
-def _filed(vectors: DataFrame, tables: int, axes: int | None) -> DataFrame:
-    """A row for each vector, table and one of the vector's nearest axes (all of them for ``None``)."""
+def _reach(vectors: DataFrame) -> DataFrame:
+    """``vectors`` with the number of ``axes`` to file each under: one, or more with the square of its length above that of nine in ten."""
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, v: total + v * v))
+    vectors = vectors.select("vec_id", "embedding", F.size("embedding").alias("size"), norm.alias("norm"))
+    usual = vectors.groupBy("size").agg(F.percentile_approx("norm", 0.9).alias("usual"))
+    axes = F.least(F.lit(float(MOST_AXES)), F.greatest(F.lit(1.0), F.round(F.pow(F.col("norm") / F.col("usual"), 2))))
+    return vectors.join(F.broadcast(usual), "size").select("vec_id", "embedding", axes.cast("int").alias("axes"))
+
+
+def _filed(vectors: DataFrame, tables: int) -> DataFrame:
+    """A row for each vector, table and one of the vector's nearest ``axes`` (all of them for null)."""
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,11 +64,13 @@ def _filed(vectors: DataFrame, tables: int, axes: int | None) -> DataFrame:
                 own = batch.filter(pa.array(sizes == size))
                 x = own.column("embedding").flatten().to_numpy().reshape(-1, size).astype(np.float64)
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
+                axes = own.column("axes").fill_null(4 * int(size)).to_numpy()
                 for table in range(tables):
-                    near = nearest_axes(x, table, axes or 4 * size)
-                    row = pa.array(np.repeat(np.arange(len(x)), near.shape[1]))
+                    near = nearest_axes(x, table, axes.max())
+                    used = np.arange(near.shape[1]) < axes[:, None]
+                    near, row = near[used], pa.array(np.nonzero(used)[0])
                     yield pa.RecordBatch.from_arrays(
-                        [own.column("vec_id").take(row), own.column("embedding").take(row), pa.array(np.full(len(row), size, np.int32)), pa.array(np.full(len(row), table, np.int32)), pa.array(near.ravel().astype(np.int32))],
+                        [own.column("vec_id").take(row), own.column("embedding").take(row), pa.array(np.full(len(row), size, np.int32)), pa.array(np.full(len(row), table, np.int32)), pa.array(near.astype(np.int32))],
                         ["vec_id", "embedding", "size", "table", "axis"])
 
     return vectors.mapInArrow(file, "vec_id long, embedding array<double>, size int, table int, axis int")
@@ -66,11 +79,11 @@ def _filed(vectors: DataFrame, tables: int, axes: int | None) -> DataFrame:
 def _search(queries: DataFrame, vectors: DataFrame, k: int, tables: int, probes: int | None) -> DataFrame:
     """``query_id`` and its ``found`` neighbours (negated score and id), nearest first, ``k`` at most."""
     bucket = ["size", "table", "axis"]
-    held = _filed(vectors, tables, 1)
+    held = _filed(vectors, tables)
     # a bucket with very many vectors is dealt out to several groups, and its queries visit each
     parts = F.broadcast(written(held.groupBy(bucket).agg((F.count(F.lit(1)) / BUCKET_ROWS + 1).cast("int").alias("parts")), "buckets"))
     held = held.join(parts, bucket).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int")).drop("parts")
-    asked = _filed(queries, tables, probes).join(parts, bucket).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    asked = _filed(queries.withColumn("axes", F.lit(probes).cast("int")), tables).join(parts, bucket).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
 
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
@@ -115,8 +128,8 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, tables: int = 1
     bucket of one table, so it misses nothing.
     """
     queries, vectors = (usable(df).dropDuplicates(["vec_id", "embedding"]) for df in (queries, vectors))
-    found = written(_search(queries, vectors, k, tables, probes), "neighbours")
+    found = written(_search(queries, _reach(vectors), k, tables, probes), "neighbours")
     full = found.where(F.size("found") == k)
     short = queries.join(full, queries.vec_id == full.query_id, "left_anti")
-    every = full.unionByName(_search(short, vectors, k, 1, None))
+    every = full.unionByName(_search(short, vectors.withColumn("axes", F.lit(1)), k, 1, None))
     return every.select("query_id", F.posexplode("found").alias("at", "hit")).select("query_id", (F.col("at") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.minus")).alias("score"))

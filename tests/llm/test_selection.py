@@ -67,6 +67,15 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert sum(len(set(found[i]) & set(best[i])) for i in best) >= 0.9 * 5 * len(best)
 
 
+def test_neighbours_of_mixed_lengths(spark):
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((1500, 64)) * np.exp(2 * rng.standard_normal((1500, 1)))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(table.where("vec_id % 20 = 0"), table).collect()}
+    best = {(i, int(j)) for i in range(0, 1500, 20) for j in [j for j in np.argsort(-(x @ x[i])) if j != i][:20]}
+    assert len(found & best) >= 0.95 * len(best)
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = np.random.default_rng(2)
     plain = [" ".join(rng.choice(["river", "stone", "table", "green", "walks", "under"], 80)) for _ in range(400)]
