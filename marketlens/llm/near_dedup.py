@@ -16,7 +16,7 @@ members and variants.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import combinations
 
 import numpy as np
@@ -32,6 +32,8 @@ from marketlens.operators.graph import connected_components
 SEED = 42
 VARIANTS = 1 << 21  # variants compared at once
 GROUP = 512  # fingerprints that share their leading bits, on average
+CROWD = 4  # a group so many times larger than usual is dealt out by further bits
+STEP = 6  # so many bits at a time
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -81,7 +83,7 @@ def meetings(prints: np.ndarray, flipped: np.ndarray, low_bits: int, distance: i
         for side in (0, 1):
             spent = flipped + (bit != side)
             own = np.flatnonzero(spent <= far)
-            found.append(own[meetings(prints[own], spent[own], low_bits - 1, distance)])
+            found.append(own[_forest(meetings(prints[own], spent[own], low_bits - 1, distance), len(own))])
         return np.unique(np.concatenate(found), axis=0)
     low = np.uint64((1 << low_bits) - 1)
     variants, owners, costs = [], [], []
@@ -121,21 +123,58 @@ def _spanning(pairs: np.ndarray, size: int) -> np.ndarray:
     return np.stack([label[other], other], 1)
 
 
+def _forest(pairs: np.ndarray, size: int) -> np.ndarray:
+    """Those of the pairs that suffice to connect what all of them connect, fewer than ``size``."""
+    label, left, kept = np.arange(size), np.arange(len(pairs)), []
+    while True:
+        ends = label[pairs[left]]
+        apart = ends[:, 0] != ends[:, 1]
+        left, ends = left[apart], ends[apart]
+        if not len(left):
+            return pairs[np.concatenate([*kept, left])]
+        # every part takes its first pair that leads out of it
+        first = np.full(size, len(pairs))
+        np.minimum.at(first, ends.ravel(), np.repeat(left, 2))
+        kept.append(np.unique(first[first < len(pairs)]))
+        joined, merged = _spanning(label[pairs[kept[-1]]], size), np.arange(size)
+        merged[joined[:, 1]] = joined[:, 0]
+        label = merged[label]
+
+
+def _flipped(prints: DataFrame, lead: int, bits: int, distance: int) -> DataFrame:
+    """The rows with every way to flip some of the ``bits`` after the first ``lead``; ``cell`` takes these bits in."""
+    far = (distance + 1) // 2
+    ways = F.array(*(F.struct(F.lit(int(m)).cast("long").alias("mask"), F.lit(int(n)).alias("more")) for m, n in zip(*masks(range(bits), far))))
+    own = F.shiftrightunsigned("fingerprint", 64 - lead - bits).bitwiseAND(F.lit((1 << bits) - 1))
+    return (prints.select("cell", "fingerprint", "flipped", F.explode(ways).alias("way")).where(F.col("flipped") + F.col("way.more") <= far)
+            .select(F.shiftleft("cell", bits).bitwiseOR(own.bitwiseXOR(F.col("way.mask"))).alias("cell"), "fingerprint", (F.col("flipped") + F.col("way.more")).alias("flipped")))
+
+
 def links(prints: DataFrame, distance: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints up to ``distance`` bits apart; ``prints`` are distinct."""
     lead = min(24, max(2, (prints.count() // GROUP).bit_length()))
-    low_bits = 64 - lead
-    flips, cost = masks(range(lead), (distance + 1) // 2)
+    cells = _flipped(prints.select(F.lit(0).cast("long").alias("cell"), "fingerprint", F.lit(0).alias("flipped")), 0, lead, distance)
+    most, found = CROWD * GROUP * len(masks(range(lead), (distance + 1) // 2)[0]), []
+    while lead + STEP < 64:
+        # a crowded cell is dealt out by its next bits, so that no task holds all of it
+        crowded = written(cells.groupBy("cell").count().where(F.col("count") > most).select("cell"), "crowded_cells")
+        if crowded.isEmpty():
+            break
+        found.append(_met(cells.join(crowded, "cell", "left_anti"), 64 - lead, distance))
+        cells = written(_flipped(cells.join(crowded, "cell", "left_semi"), lead, STEP, distance), "crowded_fingerprints")
+        lead += STEP
+    return reduce(DataFrame.unionByName, [*found, _met(cells, 64 - lead, distance)]).distinct()
+
+
+def _met(cells: DataFrame, low_bits: int, distance: int) -> DataFrame:
+    """Links within each cell, whose fingerprints differ in their last ``low_bits`` bits."""
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
         own = group["fingerprint"].to_numpy().view(np.uint64)
         pairs = _spanning(meetings(own, group["flipped"].to_numpy(), low_bits, distance), len(own))
         return pd.DataFrame({"a": own[pairs[:, 0]].view(np.int64), "b": own[pairs[:, 1]].view(np.int64)})
 
-    ways = F.array(*(F.struct(F.lit(int(m)).cast("long").alias("mask"), F.lit(int(n)).alias("flipped")) for m, n in zip(flips, cost)))
-    spread = prints.select("fingerprint", F.explode(ways).alias("way"))
-    cell = F.shiftrightunsigned("fingerprint", low_bits).bitwiseXOR(F.col("way.mask"))
-    return spread.select(cell.alias("cell"), "fingerprint", "way.flipped").groupBy("cell").applyInPandas(meet, "a long, b long").distinct()
+    return cells.groupBy("cell").applyInPandas(meet, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:

@@ -42,6 +42,30 @@ def test_links_connect_all_near_fingerprints(spark, monkeypatch, distance, varia
     assert (near == linked).all()
 
 
+def test_crowded_cells_are_dealt_out(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    # made-up fingerprints that all share their first 20 bits
+    base = rng.integers(0, 2**44, 150).astype(np.uint64)
+    prints = np.unique(np.concatenate([base, base ^ np.uint64(0b1111), base ^ np.uint64(1 << 43 | 1 << 30 | 1 << 2)]))
+    crowded, met = [], near_dedup._met
+    monkeypatch.setattr(near_dedup, "GROUP", 25)
+    monkeypatch.setattr(near_dedup, "CROWD", 0.25)
+
+    def counted(cells, low_bits, distance):
+        crowded.append(cells.groupBy("cell").count().where("count > 100").count())
+        return met(cells, low_bits, distance)
+
+    monkeypatch.setattr(near_dedup, "_met", counted)
+    found = near_dedup.links(spark.createDataFrame([(int(p),) for p in prints], "fingerprint long"), 4).collect()
+    at = {int(p): i for i, p in enumerate(prints)}
+    near, linked = np.bitwise_count(prints[:, None] ^ prints) <= 4, np.eye(len(prints), dtype=bool)
+    for r in found:
+        linked[at[r.a], at[r.b]] = linked[at[r.b], at[r.a]] = True
+    for _ in range(8):
+        near, linked = near @ near, linked @ linked
+    assert (near == linked).all() and len(crowded) > 1 and not any(crowded)
+
+
 def test_near_components(docs):
     found = {r.doc_id: r for r in near_dedup.near_duplicates(docs).collect()}
     assert found[0].fingerprint == found[1].fingerprint == 0 and found[1].component_id == 0
