@@ -194,8 +194,9 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: tuple[int, int] = (5_000,
     rows without a label are left out.  ``per_class`` bounds the clean and the
     toxic documents, drawn by the hash of their id, and ``per_doc`` the windows
     taken at random from each.  Only these ids are sent to the scan and only
-    these windows return, whatever the size of the tables.  Without labelled
-    text the network stays untrained.
+    these windows return, whatever the size of the tables: of rows that share
+    an id, one is learnt from.  Without labelled text the network stays
+    untrained.
     """
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,17 +205,18 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: tuple[int, int] = (5_000,
             for doc_id, toxic, text in zip(*(c.to_pylist() for c in batch.columns)):
                 words, rng = (text or "").split(), np.random.default_rng(abs(doc_id))
                 starts = range(0, max(1, len(words) - WINDOW + STRIDE), STRIDE)
-                rows += [(doc_id, toxic, " ".join(words[starts[i]:starts[i] + WINDOW])) for i in rng.permutation(len(starts))[:per_doc]]
+                rows.append((doc_id, toxic, [" ".join(words[starts[i]:starts[i] + WINDOW]) for i in rng.permutation(len(starts))[:per_doc]]))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int32(), pa.string()))], ["doc_id", "toxic", "text"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int32(), pa.list_(pa.string())))], ["doc_id", "toxic", "texts"])
 
     spark = docs.sparkSession
-    labels = labels.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
+    labels = labels.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).distinct()
     ids = [r for y, most in enumerate(per_class) for r in labels.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).collect()]
     sample = F.broadcast(spark.createDataFrame(ids, "doc_id long, toxic int"))
     drawn = docs.select(F.col("doc_id").cast("long"), "text").join(sample, "doc_id").select("doc_id", "toxic", "text")
-    rows = sorted(drawn.mapInArrow(draw, "doc_id long, toxic int, text string").collect())
-    return train([r.text for r in rows], np.array([r.toxic for r in rows], np.float32))
+    single = drawn.mapInArrow(draw, "doc_id long, toxic int, texts array<string>").groupBy("doc_id", "toxic").agg(F.min("texts").alias("texts"))
+    rows = sorted((r.doc_id, r.toxic, text) for r in single.collect() for text in r.texts)
+    return train([text for _, _, text in rows], np.array([toxic for _, toxic, _ in rows], np.float32))
 
 
 def score(docs: DataFrame, net: Network, keep: str = "doc_id") -> DataFrame:

@@ -84,3 +84,11 @@ def test_toxicity_on_held_out_texts(spark):
     net = toxicity.fit(docs, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int"))
     found = {r.doc_id: r.score for r in toxicity.score(docs, net).collect()}
     assert np.mean([(found[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400)]) > 0.95 and 0 <= found[1001] == found[1000] <= 1
+
+
+def test_toxicity_learns_from_one_row_per_document(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic: seen.extend(zip(texts, toxic)))
+    docs = spark.createDataFrame([(1, "river stone " * 200)] * 300 + [(2, "green table")], "doc_id long, text string")
+    toxicity.fit(docs, spark.createDataFrame([(1, 0)] * 5 + [(2, 1)], "doc_id long, toxic int"))
+    assert [toxic for _, toxic in seen] == [0, 0, 0, 1]
