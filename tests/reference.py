@@ -1,4 +1,8 @@
-"""Run a query's reference SQL in DuckDB over the same Parquet tables."""
+"""The test tables, and reference SQL run in DuckDB over the same Parquet files.
+
+The folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from
+the ``TEST_DATA_DIR`` environment variable.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +16,10 @@ TABLES = ("customers", "sellers", "products", "order_headers", "order_items", "p
           "reviews", "order_updates", "category_names")
 
 
+def folder(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:

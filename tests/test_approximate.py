@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import folder
 from marketlens.plans import approx, report, reviews
 from marketlens.sources.tables import marketplace
+from reference import folder
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from conftest import folder
 from marketlens.operators.graph import connected_components
 from marketlens.plans import graphs
 from marketlens.sources.tables import marketplace
+from reference import folder
 
 
 def union_find(pairs, nodes):

@@ -8,9 +8,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import folder
 from marketlens.plans import incremental, revenue
-from reference import normalized
+from reference import folder, normalized
 
 TABLES = ("order_headers", "payments")
 

@@ -6,9 +6,9 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import folder
 from marketlens.plans import models
 from marketlens.sources.tables import marketplace
+from reference import folder
 
 CUT = "2018-06-01 00:00:00"
 

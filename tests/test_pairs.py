@@ -11,9 +11,9 @@ from itertools import combinations
 
 import pytest
 
-from conftest import folder
 from marketlens.plans.catalogue import product_pair_counts
 from marketlens.sources.tables import marketplace
+from reference import folder
 
 
 def brute_force(lines, n):

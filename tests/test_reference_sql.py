@@ -8,9 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import folder
 from marketlens.catalog import QUERIES, reference_sql
-from reference import duckdb_rows, normalized
+from reference import duckdb_rows, folder, normalized
 
 WITH_SQL = sorted(n for n in QUERIES if reference_sql(n) is not None)
 

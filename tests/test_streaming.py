@@ -9,12 +9,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import folder
 from marketlens.plans import status
 from marketlens.sources.stored import latest_version
 from marketlens.sources.tables import SCHEMAS
 from marketlens.streaming import jobs
-from reference import normalized
+from reference import folder, normalized
 
 TABLES = ("customers", "sellers", "products", "order_headers", "order_items", "payments", "reviews",
           "order_updates", "category_names")
