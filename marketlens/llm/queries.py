@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import exact_dedup, mixing, near_dedup, neighbours, secrets, token_counts, token_files, toxicity, url_rules, word_table
+from marketlens.llm import collocations, exact_dedup, line_dedup, manifest, mixing, near_dedup, neighbours, secrets, token_counts, token_files, toxicity, url_rules, word_table
 from marketlens.llm.tables import read
 from marketlens.sources.workspace import run_folder
 
@@ -88,3 +88,24 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     vectors = read(spark, folder, "embeddings")
     return neighbours.nearest(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because an earlier one has them, and the digest of the rest."""
+    found = line_dedup.drop_repeated_lines(read(spark, folder, "documents"), shortest=10)
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most firmly bound phrases of every language."""
+    return collocations.collocations(read(spark, folder, "documents"), least=30, top=2000)
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof of membership, tried on rows of which every seventh was altered."""
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    claim = manifest.leaf_digest(*(altered if c == "n_chars" else F.col(c) for c in manifest.MEMBERS))
+    found = manifest.manifest(read(spark, folder, "documents"), claim=claim)
+    found = found.withColumn("folded_root", manifest.folded(F.col("claim"), F.col("way")))
+    siblings = F.array_join(F.filter(F.col("way.sibling"), lambda s: s.isNotNull()), "")
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
