@@ -141,6 +141,7 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = 10, size: int = BITS) -
     lines = (rows.where(suspected).select("row", F.coalesce("doc_id", F.lit(NO_ID)).alias("holder"), F.inline(F.arrays_zip("keys", "lines")))
              .withColumnsRenamed({"keys": "key", "lines": "line"}))
     repeated = lines.groupBy("key").agg(F.min("holder").alias("first"), F.max("holder").alias("last")).where(F.col("first") < F.col("last"))
+    repeated = written(repeated, "repeated_lines")  # so that the join can deal out the rows of a very common line
     gone = lines.join(repeated, "key").where(F.col("holder") > F.col("first")).groupBy("row").agg(F.collect_list("line").alias("gone"))
     changed = rows.where(suspected).select("row", "doc_id", "text", "n_lines").join(gone, "row", "left").drop("row")
     columns = "doc_id long, text string, n_lines long, n_dropped long"

@@ -41,7 +41,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level token ids and of the text decoded from them."""
     settings = vocabulary("byte_bpe_50k.json")
-    decoded = word_table.decode(word_table.encode(read(spark, folder, "documents"), settings), settings)
+    decoded = word_table.encode(read(spark, folder, "documents"), settings, decoded=True)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 

@@ -219,28 +219,39 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: tuple[int, int] = (5_000,
     return train([text for _, _, text in rows], np.array([toxic for _, toxic, _ in rows], np.float32))
 
 
+def highest(texts: pa.Array, net: Network) -> np.ndarray:
+    """The score of every text, which is that of its most toxic window."""
+    codes, numbers, words = split_words(texts)
+    slices = [word_inputs(words[i:i + 50_000]) for i in range(0, len(words), 50_000)]
+    x = np.concatenate([net.inputs(*s) for s in slices] or [np.empty((0, 2 * WIDTH), np.float32)])
+    gates = net.gates(x, "f"), net.gates(x, "b")
+    best = np.full(len(numbers), -np.inf, np.float32)
+    # groups of documents, so that windows of one batch never lie in memory together
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(numbers) // 200_000)) + 1), len(numbers)]
+    ends = np.concatenate([[0], np.cumsum(numbers)])
+    for a, b in zip(cuts, cuts[1:]):
+        ids, text = windows(codes[ends[a]:ends[b]], numbers[a:b])
+        for i in range(0, len(ids), 4096):
+            np.maximum.at(best, text[i:i + 4096] + a, net.logits(gates, ids[i:i + 4096]))
+    return 1 / (1 + np.exp(-best.astype(np.float64)))
+
+
 def score(docs: DataFrame, net: Network, keep: str = "doc_id") -> DataFrame:
     """The column ``keep`` and the toxicity ``score`` (0 to 1) of every row.
 
-    Only ``text`` enters the score.  A null or empty text is one window of
-    padding and gets the network's resting score; repeated rows are scored
-    each.
+    Only ``text`` enters the score; if ``keep`` is a struct, it is the text in
+    there.  A null or empty text is one window of padding and gets the
+    network's resting score; repeated rows are scored each.
     """
+    kind = docs.schema[keep].dataType
+    whole = isinstance(kind, StructType)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(at, SLICE) for whole in batches for at in range(0, len(whole), SLICE)):
-            codes, numbers, words = split_words(batch.column("text"))
-            slices = [word_inputs(words[i:i + 50_000]) for i in range(0, len(words), 50_000)]
-            x = np.concatenate([net.inputs(*s) for s in slices] or [np.empty((0, 2 * WIDTH), np.float32)])
-            gates = net.gates(x, "f"), net.gates(x, "b")
-            best = np.full(len(numbers), -np.inf, np.float32)
-            # groups of documents, so that windows of one batch never lie in memory together
-            cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(numbers) // 200_000)) + 1), len(numbers)]
-            ends = np.concatenate([[0], np.cumsum(numbers)])
-            for a, b in zip(cuts, cuts[1:]):
-                ids, text = windows(codes[ends[a]:ends[b]], numbers[a:b])
-                for i in range(0, len(ids), 4096):
-                    np.maximum.at(best, text[i:i + 4096] + a, net.logits(gates, ids[i:i + 4096]))
-            yield pa.RecordBatch.from_arrays([batch.column("kept"), pa.array(1 / (1 + np.exp(-best.astype(np.float64))))], [keep, "score"])
-
-    schema = StructType([StructField(keep, docs.schema[keep].dataType), StructField("score", DoubleType())])
-    return docs.select(F.col(keep).alias("kept"), "text").mapInArrow(run, schema)
+        for batch in (full.slice(at, SLICE) for full in batches for at in range(0, len(full), SLICE)):
+            kept = batch.column("kept")
+            found = pa.array(highest(kept.field("text") if whole else batch.column("text"), net))
+            pa.default_memory_pool().release_unused()
+            yield pa.RecordBatch.from_arrays([kept, found], [keep, "score"])
+
+    sent = docs.select(F.col(keep).alias("kept"), *[] if whole else ["text"])
+    return sent.mapInArrow(run, StructType([StructField(keep, kind), StructField("score", DoubleType())]))

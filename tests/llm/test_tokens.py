@@ -28,6 +28,7 @@ def test_round_trip(docs):
     rows = word_table.decode(word_table.encode(docs, vocabulary(BYTES)), vocabulary(BYTES)).collect()
     assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows} == ids
     assert {r.doc_id: r.text for r in rows} == {r.doc_id: r.text or "" for r in docs.collect()}
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, word_table.encode(docs, vocabulary(BYTES), decoded=True).collect()))
 
 
 def test_files_in_order_and_by_range(spark, docs, tmp_path):
