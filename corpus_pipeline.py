@@ -34,7 +34,7 @@ def _kept(rows: DataFrame, ids: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below 0.5."""
     net = toxicity.fit(docs, read(spark, sf_dir, "labels").where(~held_out()))
-    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), "text")
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
     return toxicity.score(whole, net, "doc").where("score < 0.5").select("doc.*")
 
 
@@ -60,8 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, token ``ids`` (little-endian unsigned 32-bit) and the ``text`` they decode to, for every row."""
-    settings = vocabulary("byte_bpe_50k.json")
-    return word_table.decode(word_table.encode(docs, settings), settings)
+    return word_table.encode(docs, vocabulary("byte_bpe_50k.json"), decoded=True)
 
 
 STAGES = [
