@@ -14,8 +14,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from marketlens.plans import (approx, audits, catalogue, customers, delivery, graphs, incremental, loading,
-                              models, places, profile, report, revenue, reviews, sellers, status, trends)
+from marketlens.plans import (approx, audits, backlog, baskets, catalogue, customers, delivery, graphs, incremental, loading,
+                              models, places, profile, report, revenue, reviews, sellers, status, summaries, trends)
+from marketlens.streaming import alerts
 from marketlens.streaming import jobs as streams
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -113,6 +114,19 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "product_recommendations": models.product_recommendations,
     "monthly_revenue_forecast": models.monthly_revenue_forecast,
     "customer_segments_kmeans": models.customer_segments_kmeans,
+    "open_orders_by_day": backlog.open_orders_by_day,
+    "category_basket_rules": baskets.category_basket_rules,
+    "category_purchase_sequences": baskets.category_purchase_sequences,
+    "buyer_summaries_build": summaries.buyer_summaries_build,
+    "revenue_cube_build": summaries.revenue_cube_build,
+    "review_score_drivers": reviews.review_score_drivers,
+    "review_score_by_order_status": reviews.review_score_by_order_status,
+    "time_to_second_order": customers.time_to_second_order,
+    "new_vs_returning_revenue": customers.new_vs_returning_revenue,
+    "late_delivery_causes": delivery.late_delivery_causes,
+    "delivery_promise_calibration": delivery.delivery_promise_calibration,
+    "review_reply_rate_by_seller": sellers.review_reply_rate_by_seller,
+    "missed_handoff_alerts": alerts.missed_handoff_alerts,
 }
 
 

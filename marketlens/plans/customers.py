@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import percent, round_ratio
-from marketlens.functions.time import MICROS_PER_DAY, elapsed_micros
-from marketlens.operators.ranking import global_index, ntile_of
+from marketlens.functions.time import MICROS_PER_DAY, elapsed_micros, month_label
+from marketlens.operators.ranking import global_index, ntile_of, top_n_per_group
 from marketlens.plans.common import payments_per_order
 from marketlens.plans.output import typed
 from marketlens.sources.tables import marketplace
@@ -114,3 +114,44 @@ def customer_lifetime_value(spark: SparkSession, source: object) -> DataFrame:
         "avg_days_between", round_ratio(span, F.nullif(F.col("orders") - 1, F.lit(0)) * MICROS_PER_DAY, 1))
     return typed(out, "customer_unique_id bigint, orders bigint, total_paid decimal(38,2), "
                       "first_purchase timestamp_ntz, last_purchase timestamp_ntz, avg_days_between decimal(38,1)")
+
+
+def _placed(m) -> DataFrame:
+    """Orders of any status with the person who placed them."""
+    return (m.orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp")
+            .join(m.customers.select("customer_id", "customer_unique_id"), "customer_id"))
+
+
+def time_to_second_order(spark: SparkSession, source: object) -> DataFrame:
+    """Share of people still without a second order by days since their first (Kaplan-Meier).
+
+    A person with one order so far has waited until the latest purchase of
+    all; their wait counts for as long as it is known.  Only the first two
+    orders of a person leave the task that reads them.
+    """
+    placed = _placed(marketplace(spark, source)).select("customer_unique_id", "order_id", "order_purchase_timestamp")
+    bought = F.col("order_purchase_timestamp")
+    people = (top_n_per_group(placed, ["customer_unique_id"], ["order_purchase_timestamp", "order_id"], 2)
+              .groupBy("customer_unique_id").agg(F.min(bought).alias("first"), F.max(bought).alias("second"), F.count(F.lit(1)).alias("n")))
+    end = F.when(F.col("n") > 1, F.col("second")).otherwise(placed.select(F.max(bought)).scalar())
+    waits = (people.select(F.call_function("div", elapsed_micros(F.col("first"), end), F.lit(MICROS_PER_DAY)).alias("days"), (F.col("n") > 1).alias("back"))
+             .groupBy("days").agg(F.count_if("back").alias("returned"), F.count(F.lit(1)).alias("ended")))
+    # one row per number of days from here on
+    at_risk = waits.withColumn("at_risk", F.sum("ended").over(Window.orderBy(F.col("days").desc()))).where("returned > 0")
+    out = at_risk.withColumn("not_returned_share", F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("days")))
+    return typed(out, "days int, at_risk bigint, returned bigint, not_returned_share double")
+
+
+def new_vs_returning_revenue(spark: SparkSession, source: object) -> DataFrame:
+    """Each month's delivered revenue from people's first orders and from later ones."""
+    m = marketplace(spark, source)
+    placed = _placed(m)
+    first = placed.groupBy("customer_unique_id").agg(F.min(F.struct("order_purchase_timestamp", "order_id")).alias("f")).select(F.col("f.order_id").alias("order_id"), F.lit(True).alias("new"))
+    rows = placed.where("order_status = 'delivered'").join(payments_per_order(m), "order_id").join(first, "order_id", "left")
+    new = F.coalesce("new", F.lit(False))
+    none = F.lit(0).cast("decimal(18,2)")
+    paid = lambda which: F.coalesce(F.sum(F.when(which, F.col("paid"))), none)
+    out = (rows.groupBy(month_label("order_purchase_timestamp").alias("month"))
+           .agg(F.count_if(new).alias("new_orders"), F.count_if(~new).alias("returning_orders"), paid(new).alias("new_revenue"), paid(~new).alias("returning_revenue"))
+           .withColumn("returning_percent", percent(F.col("returning_revenue"), F.col("new_revenue") + F.col("returning_revenue"), scale=2)))
+    return typed(out, "month string, new_orders bigint, returning_orders bigint, new_revenue decimal(38,2), returning_revenue decimal(38,2), returning_percent decimal(38,2)")

@@ -173,3 +173,29 @@ def review_response_time(spark: SparkSession, source: object) -> DataFrame:
            .withColumn("max_answer_hours", round_ratio(F.col("_max"), F.lit(MICROS_PER_HOUR), 1)))
     return typed(out, "review_score int, reviews bigint, answered bigint, avg_answer_hours decimal(38,1), "
                       "max_answer_hours decimal(38,1)")
+
+
+def late_delivery_causes(spark: SparkSession, source: object) -> DataFrame:
+    """Late orders per customer state, by whether the seller had missed its handoff deadline or the carrier was slow."""
+    m = marketplace(spark, source)
+    late = _delivered_with_date(m).where(F.col(DELIVERY) > F.col(ESTIMATE)).select("order_id", "customer_id", "order_delivered_carrier_date")
+    due = m.items.groupBy("order_id").agg(F.min("shipping_limit_date").alias("due"))
+    rows = late.join(due, "order_id", "left").join(m.customers.select("customer_id", "customer_state"), "customer_id")
+    handed = F.col("order_delivered_carrier_date")
+    out = (rows.groupBy("customer_state")
+           .agg(F.count(F.lit(1)).alias("late_orders"), F.count_if(handed > F.col("due")).alias("seller_late"), F.count_if(handed <= F.col("due")).alias("carrier_late"))
+           .withColumn("unknown", F.col("late_orders") - F.col("seller_late") - F.col("carrier_late"))
+           .withColumn("seller_late_percent", percent(F.col("seller_late"), F.col("late_orders"))))
+    return typed(out, "customer_state string, late_orders bigint, seller_late bigint, carrier_late bigint, unknown bigint, seller_late_percent decimal(38,2)")
+
+
+def delivery_promise_calibration(spark: SparkSession, source: object, width: int = 7) -> DataFrame:
+    """Share of delivered orders that arrived on time, by bands of promised days."""
+    rows = _delivered_with_date(marketplace(spark, source)).where(F.col(ESTIMATE).isNotNull())
+    promised, band_micros = elapsed_micros(PURCHASE, ESTIMATE), F.lit(width * MICROS_PER_DAY)
+    start = F.call_function("div", promised - F.pmod(promised, band_micros), band_micros) * width
+    out = (rows.groupBy(start.alias("promised_days_from"))
+           .agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.col(DELIVERY) <= F.col(ESTIMATE)).alias("on_time"), sum_micros(elapsed_micros(PURCHASE, DELIVERY)).alias("_took"))
+           .withColumn("on_time_percent", percent(F.col("on_time"), F.col("orders")))
+           .withColumn("avg_actual_days", mean_duration(F.col("_took"), F.col("orders"), MICROS_PER_DAY)))
+    return typed(out, "promised_days_from int, orders bigint, on_time bigint, on_time_percent decimal(38,2), avg_actual_days decimal(38,1)")

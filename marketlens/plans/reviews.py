@@ -3,11 +3,13 @@ latest review per order, stratified sample for reading."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import exact_mean, percent
 from marketlens.functions.text import has_text, words
+from marketlens.functions.time import MICROS_PER_DAY, elapsed_micros
+from marketlens.operators.asof import as_of_join
 from marketlens.operators.ranking import top_n_per_group
 from marketlens.plans.output import typed
 from marketlens.sources.tables import SCHEMAS, marketplace
@@ -111,3 +113,39 @@ def review_score_by_category(spark: SparkSession, source: object) -> DataFrame:
            .withColumn("low_score_percent", percent(F.col("_low"), F.col("reviews"))))
     return typed(out, "product_category_name string, reviews bigint, avg_score decimal(38,2), "
                       "low_score_percent decimal(38,2)")
+
+
+def review_score_drivers(spark: SparkSession, source: object) -> DataFrame:
+    """Correlation of the review score with delivery, value, freight and size of the delivered order.
+
+    All five coefficients come from one pass over the reviews, as co-moments
+    that are combined across tasks.
+    """
+    m = marketplace(spark, source)
+    days = lambda start, end: elapsed_micros(start, end) / F.lit(float(MICROS_PER_DAY))
+    orders = m.delivered_orders().where(F.col("order_delivered_customer_date").isNotNull()).select(
+        "order_id", days("order_purchase_timestamp", "order_delivered_customer_date").alias("delivery_days"),
+        days("order_delivered_customer_date", "order_estimated_delivery_date").alias("days_early"))
+    lines = m.items.groupBy("order_id").agg(F.sum("price").cast("double").alias("item_value"), F.sum("freight_value").cast("double").alias("freight_value"),
+                                            F.count(F.lit(1)).cast("double").alias("item_lines"))
+    rows = m.reviews.select("order_id", F.col("review_score").cast("double").alias("score")).join(orders.join(lines, "order_id", "left"), "order_id")
+    facts = ("delivery_days", "days_early", "item_value", "freight_value", "item_lines")
+
+    def row(fact: str) -> Column:
+        score = F.when(F.col(fact).isNotNull(), F.col("score"))
+        varied = (F.min(fact) < F.max(fact)) & (F.min(score) < F.max(score))
+        return F.struct(F.lit(fact).alias("fact"), F.count(fact).alias("reviews"), F.when(varied, F.corr("score", fact)).alias("correlation")).alias(f"_{fact}")
+
+    out = rows.agg(*map(row, facts)).select(F.inline(F.array(*[f"_{fact}" for fact in facts])))
+    return typed(out, "fact string, reviews bigint, correlation double")
+
+
+def review_score_by_order_status(spark: SparkSession, source: object) -> DataFrame:
+    """Review scores by the status that the order had when the review was written, for orders in the status feed."""
+    m = marketplace(spark, source)
+    events = m.updates.select("order_id", "status_at", "ingested_at", "update_id", "order_status")
+    rows = m.reviews.select("order_id", "review_creation_date", "review_score").join(events.select("order_id").distinct(), "order_id", "left_semi")
+    found = as_of_join(rows, events, "order_id", "review_creation_date", ["status_at", "ingested_at", "update_id"], ["order_status"])
+    out = (found.groupBy("order_status").agg(F.count(F.lit(1)).alias("reviews"), F.sum("review_score").alias("_sum"), F.count("review_score").alias("_n"), F.count_if(F.col("review_score") <= 2).alias("low_reviews"))
+           .withColumn("avg_review_score", exact_mean(F.col("_sum"), F.col("_n"), 2)))
+    return typed(out, "order_status string, reviews bigint, avg_review_score decimal(38,2), low_reviews bigint")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import mean_duration, exact_mean, percent, round_ratio
-from marketlens.functions.time import MICROS_PER_DAY, elapsed_micros, sum_micros
+from marketlens.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, elapsed_micros, sum_micros
 from marketlens.operators.ranking import global_index, rank_tiers, top_n, top_n_per_group, top_ranked
 from marketlens.plans.common import delivered_lines, reviews_per_order
 from marketlens.plans.output import typed
@@ -199,3 +199,15 @@ def seller_customer_state_flow(spark: SparkSession, source: object) -> DataFrame
            .withColumn("avg_delivery_days", mean_duration(F.col("_s"), F.col("_n"), MICROS_PER_DAY)))
     return typed(out, "seller_state string, customer_state string, lines bigint, revenue decimal(38,2), "
                       "avg_delivery_days decimal(38,1)")
+
+
+def review_reply_rate_by_seller(spark: SparkSession, source: object, hours: int = 48) -> DataFrame:
+    """Share of each seller's reviews that were answered within two days."""
+    m = marketplace(spark, source)
+    waited = elapsed_micros("review_creation_date", "review_answer_timestamp")
+    reviews = m.reviews.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(waited <= hours * MICROS_PER_HOUR).alias("quick"))
+    pairs = delivered_lines(m).select("seller_id", "order_id").distinct()
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    out = (pairs.join(reviews, "order_id", "left").groupBy("seller_id").agg(total("n").alias("reviews"), total("quick").alias("answered_in_two_days"))
+           .withColumn("reply_rate_percent", percent(F.col("answered_in_two_days"), F.col("reviews"))))
+    return typed(out, "seller_id bigint, reviews bigint, answered_in_two_days bigint, reply_rate_percent decimal(38,2)")
