@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.tables import written
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPARE = 4  # documents of each magnitude to choose from when a share is filled up
 BUCKETS = 1 << 16
 
 
@@ -117,7 +118,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
 
     The documents of a set of sources are dealt into 65,536 buckets by the
     seeded hash of their id.  Whole buckets are taken up to the set's share,
-    then the one further document that comes closest to it.  The last bucket
+    then further documents that fit into what is left of it.  The last bucket
     is found in two steps, first among 256 runs of buckets and then within
     one, so 256 sums for each set are all that reaches the driver.  Rows with
     the same id are taken alike, and documents without words follow their
@@ -151,13 +152,20 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
         buckets.setdefault(r.members, {})[r.bucket] = r.size or 0
     for m, own in buckets.items():
         edge[m] = fill(own, edge[m][1])
-    # buckets before "until" are taken once more, which leaves "open" words to one further document
+    # buckets before "until" are taken once more, which leaves "open" words to further documents
     plan = F.broadcast(spark.createDataFrame([(m, whole[m], BUCKETS if until is None else until, float(open_)) for m, (until, open_) in edge.items()],
                                              "members string, whole int, until int, open double"))
     planned = rows.join(plan, "members")
-    off = F.abs(size - F.col("open"))
-    one_more = (planned.where((F.col("bucket") >= F.col("until")) & (off < F.col("open"))).groupBy("members", off.alias("off")).agg(F.min("draw").alias("draw"))
-                .groupBy("members").agg(F.min(F.struct("off", "draw")).alias("best")).select("members", F.col("best.draw").alias("extra")))
-    again = (F.col("bucket") < F.col("until")) | F.coalesce(F.col("draw") == F.col("extra"), F.lit(False))
+    # a few documents of every magnitude: the largest that still fit are taken, then the one that comes closest
+    spare = (planned.where((F.col("bucket") >= F.col("until")) & (F.col("open") > 0) & (size > 0))
+             .groupBy("members", "open", F.floor(F.log2(size)).alias("magnitude"), F.pmod("draw", F.lit(SPARE)).alias("deal")).agg(F.min(F.struct("draw", size.alias("size"))).alias("one"))
+             .groupBy("members", "open").agg(F.sort_array(F.collect_list(F.struct("one.size", "one.draw")), asc=False).alias("spare")))
+    start = F.struct(F.col("open").alias("left"), F.array().cast("array<long>").alias("draws"))
+    fitted = F.aggregate("spare", start, lambda so_far, one: F.when(one["size"] <= so_far["left"], F.struct((so_far["left"] - one["size"]).alias("left"), F.concat(so_far["draws"], F.array(one["draw"])).alias("draws"))).otherwise(so_far))
+    off = lambda one: F.abs(one["size"] - F.col("fitted.left"))
+    closer = F.filter("spare", lambda one: (off(one) < F.col("fitted.left")) & ~F.array_contains("fitted.draws", one["draw"]))
+    nearest = F.array_min(F.transform(closer, lambda one: F.struct(off(one).alias("off"), one["draw"].alias("draw"))))["draw"]
+    more = spare.withColumn("fitted", fitted).select("members", F.array_compact(F.concat("fitted.draws", F.array(nearest))).alias("extra"))
+    again = (F.col("bucket") < F.col("until")) | F.coalesce(F.array_contains("extra", F.col("draw")), F.lit(False))
     table = spark.createDataFrame([(s, sizes[s], float(targets[s])) for s in sizes], "source string, source_size long, target double")
-    return planned.join(F.broadcast(one_more), "members", "left").select("doc.*", (F.col("whole") + again.cast("int")).alias("copies")), table
+    return planned.join(F.broadcast(more), "members", "left").select("doc.*", (F.col("whole") + again.cast("int")).alias("copies")), table

@@ -29,6 +29,17 @@ def test_mix_meets_targets(spark):
     assert all(abs(got[s] - want[s]) <= 0.01 * want[s] for s in want)
 
 
+def test_small_sources_are_filled_up(spark):
+    # few documents of very different sizes: whole buckets alone would miss the targets by far
+    rng = np.random.default_rng(4)
+    rows = [(i, [f"s{i % 5}"], int(2 ** rng.uniform(3, 11))) for i in range(150)]
+    docs, targets = mixing.mix(spark.createDataFrame(rows, "doc_id long, sources array<string>, size long"))
+    want, got = {r.source: r.target for r in targets.collect()}, dict.fromkeys([f"s{i}" for i in range(5)], 0)
+    for r in docs.collect():
+        got[r.sources[0]] += r.copies * r.size
+    assert all(abs(got[s] - want[s]) <= 0.01 * want[s] for s in want)
+
+
 def test_mix_of_odd_rows(spark):
     schema = "doc_id long, sources array<string>, size long, bucket string, members int"
     odd = [(None, None, 5, "b", 1), (1, [None], 0, None, None), (1, [None], 0, None, None), (2, ["x", "y"], 1_000_000, "", 2), (3, ["y"], 7, "", 3), (4, [], 3, "", 4)]
