@@ -57,4 +57,4 @@ def category_purchase_sequences(spark: SparkSession, source: object, min_people:
     people = orders.groupBy("customer_unique_id").agg(steps.alias("steps")).where(F.size("steps") > 1).select(F.col("steps.basket").alias("sequence")).checkpoint()
     miner = PrefixSpan(minSupport=_share(min_people, people.count()), maxPatternLength=2**31 - 1)
     found = miner.findFrequentSequentialPatterns(people).where((F.size("sequence") > 1) & (F.col("freq") >= min_people))
-    return typed(found.select(F.transform("sequence", F.array_sort).alias("pattern"), F.col("freq").alias("people")), "pattern array<array<string>>, people bigint")
+    return typed(found.select(F.transform("sequence", lambda step: F.array_sort(step)).alias("pattern"), F.col("freq").alias("people")), "pattern array<array<string>>, people bigint")

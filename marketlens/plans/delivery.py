@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import mean_duration, exact_mean, percent, round_ratio, rounded_days_per_row
 from marketlens.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, elapsed_micros, sum_micros
-from marketlens.operators.bands import band
+from marketlens.operators.bands import band, duration_bands
 from marketlens.operators.ranking import exact_percentiles, top_n
 from marketlens.operators.summary import deadline_rate
 from marketlens.plans.common import reviews_per_order
@@ -71,25 +71,20 @@ def delivery_speed_by_review(spark: SparkSession, source: object) -> DataFrame:
 
 
 def _timeliness_rows(m) -> DataFrame:
-    """Delivered orders with delivery and estimate, and their rounded durations."""
-    orders = _delivered_with_date(m).where(F.col(ESTIMATE).isNotNull())
+    """Delivered orders with delivery and estimate, their rounded durations and earliness bucket."""
+    orders = duration_bands(_delivered_with_date(m).where(F.col(ESTIMATE).isNotNull()), DELIVERY, ESTIMATE, EARLINESS_BOUNDS, EARLINESS_LABELS,
+                            days="days_early_or_late", label="delivery_category")
     return orders.select(
         "order_id", "customer_id", "order_status",
         rounded_days_per_row(elapsed_micros(PURCHASE, DELIVERY)).alias("actual_delivery_days"),
         rounded_days_per_row(elapsed_micros(PURCHASE, ESTIMATE)).alias("estimated_delivery_days"),
-        rounded_days_per_row(elapsed_micros(DELIVERY, ESTIMATE)).alias("days_early_or_late"))
-
-
-def _with_bucket(df: DataFrame) -> DataFrame:
-    return df.withColumn("delivery_category",
-                         band(F.col("days_early_or_late"), EARLINESS_BOUNDS, EARLINESS_LABELS,
-                              descending=True))
+        "days_early_or_late", "delivery_category")
 
 
 def delivery_timeliness_detail(spark: SparkSession, source: object) -> DataFrame:
     """Per order and review row: rounded durations, score and earliness bucket."""
     m = marketplace(spark, source)
-    rows = _with_bucket(_timeliness_rows(m)).join(
+    rows = _timeliness_rows(m).join(
         m.reviews.select("order_id", "review_score"), "order_id", "left")
     return typed(rows, "order_id bigint, customer_id bigint, order_status string, "
                        "actual_delivery_days decimal(38,1), estimated_delivery_days decimal(38,1), "
@@ -103,7 +98,7 @@ def delivery_timeliness(spark: SparkSession, source: object) -> DataFrame:
     first, so an order weighs ``max(review rows, 1)`` without multiplying rows.
     """
     m = marketplace(spark, source)
-    rows = _with_bucket(_timeliness_rows(m)).join(reviews_per_order(m), "order_id", "left")
+    rows = _timeliness_rows(m).join(reviews_per_order(m), "order_id", "left")
     weight = F.greatest(F.coalesce(F.col("review_rows"), F.lit(0)), F.lit(1))
     grouped = (rows.groupBy("delivery_category")
                .agg(F.sum(weight).alias("total_orders"),

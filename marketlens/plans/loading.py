@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from marketlens.functions.time import month_label
 from marketlens.plans.output import typed
+from marketlens.sources.stored import read_stored
 from marketlens.sources.tables import SCHEMAS, SchemaError, conform, marketplace
 from marketlens.sources.workspace import run_folder
 from marketlens.streaming.io import table_folder
@@ -73,7 +74,7 @@ def raw_load_validate(spark: SparkSession, source: object, target: str | None =
         df = read_declared(spark, folder, name) if folder else m.raw(name)
         out = os.path.join(target, name)
         validate_table(df, name).write.mode("overwrite").partitionBy("outcome").parquet(out)
-        written = spark.read.parquet(out)
+        written = read_stored(spark, out, f"{df.schema.toDDL()}, copies long, rule string, outcome string")
         reports.append(written.agg(
             F.sum("copies").alias("rows_read"), F.count_if(F.col("outcome") == "accepted").alias("rows_accepted"),
             F.count_if(F.col("outcome") == "quarantined").alias("rows_quarantined"),

@@ -9,6 +9,7 @@ from marketlens.functions.numeric import exact_mean
 from marketlens.functions.time import month_label
 from marketlens.operators.ranking import top_n
 from marketlens.operators.series import period_growth
+from marketlens.operators.summary import value_summary
 from marketlens.plans.common import delivered_lines, payments_per_order
 from marketlens.plans.output import typed
 from marketlens.sources.tables import marketplace
@@ -44,10 +45,8 @@ def revenue_by_category(spark: SparkSession, source: object, n: int = 10) -> Dat
     m = marketplace(spark, source)
     lines = delivered_lines(m).join(m.products.select("product_id", "product_category_name"),
                                     "product_id")
-    grouped = (lines.groupBy("product_category_name")
-               .agg(F.count_distinct("order_id").alias("total_orders"),
-                    F.sum("price").alias("total_revenue"), F.count("price").alias("_n"))
-               .withColumn("avg_item_price", exact_mean(F.col("total_revenue"), F.col("_n"), 2, scale=2)))
+    grouped = value_summary(lines, ["product_category_name"], "price", distinct_of="order_id",
+                            names=("total_orders", "total_revenue", "avg_item_price"))
     out = top_n(grouped, [F.col("total_revenue").desc(), F.col("product_category_name").asc_nulls_last()], n)
     return typed(out, "product_category_name string, total_orders bigint, "
                       "total_revenue decimal(38,2), avg_item_price decimal(38,2)")

@@ -11,6 +11,7 @@ from marketlens.operators.ranking import global_index, rank_tiers, top_n, top_n_
 from marketlens.plans.common import delivered_lines, reviews_per_order
 from marketlens.plans.output import typed
 from marketlens.sources.tables import marketplace
+from marketlens.sources.workspace import shared_folder
 
 
 def top_sellers(spark: SparkSession, source: object, n: int = 10) -> DataFrame:
@@ -61,7 +62,8 @@ def seller_ranking(spark: SparkSession, source: object, n: int = 20, tiles: int
     sellers; the first ``n`` by rank are kept."""
     m = marketplace(spark, source)
     sellers = m.sellers.select("seller_id", "seller_city", "seller_state")
-    metrics = seller_metrics(m).join(sellers, "seller_id")
+    shared_folder(spark)
+    metrics = seller_metrics(m).join(sellers, "seller_id").checkpoint()  # read for the first rows and for the count
     out = top_ranked(metrics, "total_revenue", "seller_id", n, tiles=tiles, rank="revenue_rank",
                      dense="revenue_dense_rank", tile="revenue_quartile")
     out = out.orderBy("revenue_rank", "seller_id")

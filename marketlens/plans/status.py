@@ -102,7 +102,7 @@ def order_updates_upsert(spark: SparkSession, source: object, target: str | None
     m = marketplace(spark, source)
     target = target or run_folder(spark, "order_state")
     write_order_state(order_state(m.orders, m.updates), target)
-    return typed(spark.read.parquet(target), STATE_COLUMNS)
+    return typed(read_stored(spark, target, STATE_COLUMNS), STATE_COLUMNS)
 
 
 def order_status_as_of(spark: SparkSession, source: object,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketlens.plans import status
 from marketlens.sources.stored import latest_version
 from marketlens.sources.tables import SCHEMAS
-from marketlens.streaming import jobs
+from marketlens.streaming import alerts, jobs
 from reference import folder, normalized
 
 TABLES = ("customers", "sellers", "products", "order_headers", "order_items", "payments", "reviews",
@@ -147,3 +147,17 @@ def test_payment_totals_count_copies_once(spark, split):
     raw = spark.read.parquet(os.path.join(split, "payments.parquet")).distinct()
     want = raw.groupBy("payment_type").agg(F.count(F.lit(1)).alias("n"), F.sum("payment_value").alias("v"))
     assert rows(got) == rows(want.select("payment_type", "n", F.col("v").cast("decimal(38,2)")))
+
+
+def test_handoff_alerts_in_any_batches_and_after_a_restart(spark, split, tmp_path):
+    want = rows(alerts.missed_handoff_alerts(spark, folder("odd")))
+    feed, staged = os.path.join(split, "order_updates.parquet"), tmp_path / "tables"
+    (staged / "order_updates.parquet").mkdir(parents=True)
+    os.symlink(os.path.join(split, "order_items.parquet"), staged / "order_items.parquet")
+    files = sorted(f for f in os.listdir(feed) if f.endswith(".parquet"))
+    seen = []
+    for part in (files[2:], files[:2]):  # the later events come first
+        for f in part:
+            os.symlink(os.path.join(feed, f), staged / "order_updates.parquet" / f)
+        seen.append(rows(alerts.missed_handoff_alerts(spark, str(staged), str(tmp_path / "alerts"), str(tmp_path / "checkpoint"), max_files=1)))
+    assert seen[-1] == want and seen[0] != want
