@@ -156,16 +156,20 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     plan = F.broadcast(spark.createDataFrame([(m, whole[m], BUCKETS if until is None else until, float(open_)) for m, (until, open_) in edge.items()],
                                              "members string, whole int, until int, open double"))
     planned = rows.join(plan, "members")
-    # a few documents of every magnitude: the largest that still fit are taken, then the one that comes closest
-    spare = (planned.where((F.col("bucket") >= F.col("until")) & (F.col("open") > 0) & (size > 0))
-             .groupBy("members", "open", F.floor(F.log2(size)).alias("magnitude"), F.pmod("draw", F.lit(SPARE)).alias("deal")).agg(F.min(F.struct("draw", size.alias("size"))).alias("one"))
-             .groupBy("members", "open").agg(F.sort_array(F.collect_list(F.struct("one.size", "one.draw")), asc=False).alias("spare")))
+    # a few documents of every magnitude: the largest that still fit are added, then one is exchanged for another so as to come closest
+    used = F.col("bucket") < F.col("until")
+    pool = (planned.where((F.col("open") > 0) & (size > 0))
+            .groupBy("members", "open", used.alias("used"), F.floor(F.log2(size)).alias("magnitude"), F.pmod("draw", F.lit(SPARE)).alias("deal")).agg(F.min(F.struct("draw", size.alias("size"))).alias("one"))
+            .groupBy("members", "open").agg(*[F.sort_array(F.collect_list(F.when(which, F.struct("one.size", "one.draw"))), asc=False).alias(name) for name, which in (("spare", ~F.col("used")), ("taken", F.col("used")))]))
     start = F.struct(F.col("open").alias("left"), F.array().cast("array<long>").alias("draws"))
-    fitted = F.aggregate("spare", start, lambda so_far, one: F.when(one["size"] <= so_far["left"], F.struct((so_far["left"] - one["size"]).alias("left"), F.concat(so_far["draws"], F.array(one["draw"])).alias("draws"))).otherwise(so_far))
-    off = lambda one: F.abs(one["size"] - F.col("fitted.left"))
-    closer = F.filter("spare", lambda one: (off(one) < F.col("fitted.left")) & ~F.array_contains("fitted.draws", one["draw"]))
-    nearest = F.array_min(F.transform(closer, lambda one: F.struct(off(one).alias("off"), one["draw"].alias("draw"))))["draw"]
-    more = spare.withColumn("fitted", fitted).select("members", F.array_compact(F.concat("fitted.draws", F.array(nearest))).alias("extra"))
-    again = (F.col("bucket") < F.col("until")) | F.coalesce(F.array_contains("extra", F.col("draw")), F.lit(False))
+    pool = pool.withColumn("fitted", F.aggregate("spare", start, lambda so_far, one: F.when(one["size"] <= so_far["left"], F.struct(
+        (so_far["left"] - one["size"]).alias("left"), F.concat(so_far["draws"], F.array(one["draw"])).alias("draws"))).otherwise(so_far)))
+    none = F.array(F.struct(F.lit(0).cast("long").alias("size"), F.lit(None).cast("long").alias("draw")))
+    added = F.concat(F.filter("spare", lambda one: ~F.array_contains("fitted.draws", one["draw"])), none)
+    swaps = F.flatten(F.transform(added, lambda x: F.transform(F.concat("taken", none), lambda y: F.struct(
+        F.abs(F.col("fitted.left") - x["size"] + y["size"]).alias("off"), x["draw"].alias("more"), y["draw"].alias("less")))))
+    more = (pool.withColumn("best", F.array_min(swaps))
+            .select("members", F.array_compact(F.concat("fitted.draws", F.array("best.more"))).alias("extra"), "best.less"))
+    again = (used & ~F.coalesce(F.col("draw") == F.col("less"), F.lit(False))) | F.coalesce(F.array_contains("extra", F.col("draw")), F.lit(False))
     table = spark.createDataFrame([(s, sizes[s], float(targets[s])) for s in sizes], "source string, source_size long, target double")
     return planned.join(F.broadcast(more), "members", "left").select("doc.*", (F.col("whole") + again.cast("int")).alias("copies")), table
