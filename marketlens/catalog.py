@@ -119,6 +119,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "category_purchase_sequences": baskets.category_purchase_sequences,
     "buyer_summaries_build": summaries.buyer_summaries_build,
     "revenue_cube_build": summaries.revenue_cube_build,
+    "order_bundle_build": summaries.order_bundle_build,
     "review_score_drivers": reviews.review_score_drivers,
     "review_score_by_order_status": reviews.review_score_by_order_status,
     "time_to_second_order": customers.time_to_second_order,

@@ -208,8 +208,7 @@ def late_update_audit(spark: SparkSession, source: object) -> DataFrame:
 def order_value_reconciliation(spark: SparkSession, source: object) -> DataFrame:
     """Orders whose payments differ from item prices plus freight, or lack one side.
 
-    Lines and payments are summed per order and left-joined to the export;
-    all three are partitioned on ``order_id`` already, so nothing moves again.
+    Lines and payments are summed per order before they are left-joined to the export.
     """
     m = marketplace(spark, source)
     billed = m.items.groupBy("order_id").agg(F.sum(F.col("price") + F.col("freight_value")).alias("billed"))

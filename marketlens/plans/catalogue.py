@@ -106,8 +106,7 @@ def freight_by_weight_band(spark: SparkSession, source: object) -> DataFrame:
 def freight_ratio_by_state(spark: SparkSession, source: object) -> DataFrame:
     """Freight relative to item price per customer state, delivered orders.
 
-    Lines are summed per order (no shuffle: items are partitioned by order)
-    before the customer join.
+    Lines are summed per order before the customer join.
     """
     m = marketplace(spark, source)
     per_order = (m.items.groupBy("order_id")

@@ -1,9 +1,7 @@
 """Join and pre-aggregation steps shared by several analyses.
 
-The feed tables come out of repeat removal hash-partitioned on ``order_id``,
-so the per-order pre-aggregations and order joins below need no further
-shuffle; only the step that brings in another key (customer, seller,
-product) moves rows, and by then each order is one row.
+Tables are summed up per order before they are joined, so each later join
+moves one row per order.
 """
 
 from __future__ import annotations

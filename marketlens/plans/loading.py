@@ -93,8 +93,7 @@ FACT_COLUMNS = ("order_id bigint, order_item_id int, product_id bigint, seller_i
 def order_facts(m) -> DataFrame:
     """One wide row per distinct item line with a header: order, customer, seller and product attributes.
 
-    Lines join their header without a shuffle (both are partitioned on
-    ``order_id``); the three attribute joins are left joins on the lines'
+    Lines join their header on ``order_id``; the three attribute joins are left joins on the lines'
     keys, which adaptive execution turns into broadcasts when a side is
     small and splits when one seller or product holds many lines.
     """

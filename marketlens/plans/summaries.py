@@ -11,7 +11,7 @@ from marketlens.functions.time import month_label
 from marketlens.plans.common import delivered_lines
 from marketlens.plans.output import typed
 from marketlens.sources.stored import latest_version, read_stored, write_version
-from marketlens.sources.tables import marketplace
+from marketlens.sources.tables import SCHEMAS, marketplace
 from marketlens.sources.workspace import run_folder
 
 SUMMARY_COLUMNS = "day date, customer_state string, buyers binary"
@@ -82,3 +82,29 @@ def revenue_cube_build(spark: SparkSession, source: object, target: str | None =
     target = target or run_folder(spark, "revenue_cube")
     typed(parts[0].unionByName(parts[1]).where("lines > 0"), CUBE_COLUMNS).write.parquet(target)
     return read_stored(spark, target, CUBE_COLUMNS)
+
+
+HEADER = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["order_headers"].fields)
+# The fields of each list's entries, in the order by which the entries are sorted.
+ENTRIES = {
+    "items": ["order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"],
+    "payments": ["payment_sequential", "payment_type", "payment_installments", "payment_value"],
+    "reviews": ["review_creation_date", "review_id", "review_score", "review_answer_timestamp", "review_comment_title", "review_comment_message"],
+}
+
+
+def order_bundle_build(spark: SparkSession, source: object, target: str | None = None) -> DataFrame:
+    """One stored record per order with its item lines, payments and reviews as sorted lists.
+
+    Each table is gathered per order on its own, so no entry is multiplied by
+    another table's; an order without entries has an empty list.
+    """
+    m = marketplace(spark, source)
+    bundles, columns = m.orders, HEADER
+    for name, table in (("items", m.items), ("payments", m.payments), ("reviews", m.reviews)):
+        entries = table.groupBy("order_id").agg(F.sort_array(F.collect_list(F.struct(*ENTRIES[name]))).alias(name))
+        columns += f", {name} {entries.schema[name].dataType.simpleString()}"
+        bundles = bundles.join(entries, "order_id", "left").withColumn(name, F.coalesce(name, F.array().cast(entries.schema[name].dataType)))
+    target = target or run_folder(spark, "order_bundles")
+    bundles.write.parquet(target)
+    return read_stored(spark, target, columns)

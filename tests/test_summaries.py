@@ -68,3 +68,16 @@ def test_empty_tables_load_and_merge(spark):
     report = loading.raw_load_validate(spark, none).collect()
     assert len(report) == len(loading.LOADED_TABLES) and all(tuple(r)[1:] == (0, 0, 0, 0) for r in report)
     assert status.order_updates_upsert(spark, none).count() == status.order_status_history(spark, none).count() == 0
+
+
+def test_bundles_hold_every_entry_of_their_orders(spark):
+    m = marketplace(spark, folder("odd"))
+    bundles = summaries.order_bundle_build(spark, m)
+    assert bundles.count() == bundles.select("order_id").distinct().count() == m.orders.count()
+    for name, table in (("items", m.items), ("payments", m.payments), ("reviews", m.reviews)):
+        fields = summaries.ENTRIES[name]
+        want = table.join(m.orders.select("order_id"), "order_id", "left_semi").select("order_id", *fields)
+        found = bundles.select("order_id", F.inline(name))
+        assert found.columns == want.columns and sorted(map(repr, found.collect())) == sorted(map(repr, want.collect()))
+        assert bundles.where(F.col(name).isNull() | (F.sort_array(name) != F.col(name))).isEmpty()
+    assert not bundles.where("size(reviews) = 0").isEmpty()
