@@ -106,6 +106,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "approx_top_products": approx.approx_top_products,
     "product_copurchase_components": graphs.product_copurchase_components,
     "category_fill_by_copurchase": graphs.category_fill_by_copurchase,
+    "product_copurchase_rank": graphs.product_copurchase_rank,
     "review_score_model": models.review_score_model,
     "late_delivery_model": models.late_delivery_model,
     "delivery_days_model": models.delivery_days_model,
@@ -126,6 +127,8 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "new_vs_returning_revenue": customers.new_vs_returning_revenue,
     "late_delivery_causes": delivery.late_delivery_causes,
     "delivery_promise_calibration": delivery.delivery_promise_calibration,
+    "delivery_promise_backtest": delivery.delivery_promise_backtest,
+    "review_score_adjusted_by_state": delivery.review_score_adjusted_by_state,
     "review_reply_rate_by_seller": sellers.review_reply_rate_by_seller,
     "missed_handoff_alerts": alerts.missed_handoff_alerts,
 }

@@ -1,18 +1,19 @@
-"""Delivery: lateness by state, speed against review scores, earliness buckets."""
+"""Delivery: lateness by state, speed against review scores, earliness buckets, promised days."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import mean_duration, exact_mean, percent, round_ratio, rounded_days_per_row
-from marketlens.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, elapsed_micros, sum_micros
+from marketlens.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, elapsed_micros, month_label, sum_micros
 from marketlens.operators.bands import band, duration_bands
 from marketlens.operators.ranking import exact_percentiles, top_n
 from marketlens.operators.summary import deadline_rate
 from marketlens.plans.common import reviews_per_order
 from marketlens.plans.output import typed
 from marketlens.sources.tables import marketplace
+from marketlens.sources.workspace import shared_folder
 
 # Earliness buckets of the timeliness analysis: lower bounds in days early
 # (rounded to 1 decimal) and the labels, first match wins.
@@ -194,3 +195,76 @@ def delivery_promise_calibration(spark: SparkSession, source: object, width: int
            .withColumn("on_time_percent", percent(F.col("on_time"), F.col("orders")))
            .withColumn("avg_actual_days", mean_duration(F.col("_took"), F.col("orders"), MICROS_PER_DAY)))
     return typed(out, "promised_days_from int, orders bigint, on_time bigint, on_time_percent decimal(38,2), avg_actual_days decimal(38,1)")
+
+
+def delivery_promise_backtest(spark: SparkSession, source: object, target_percent: int = 90) -> DataFrame:
+    """How delivery days learned from a state's earlier deliveries would have held in each month, beside the estimates given.
+
+    Orders are first counted per state, month of purchase, month of delivery
+    and whole days needed.  All later steps work on these counts, whose number
+    depends on the calendar and not on the orders.
+    """
+    shared_folder(spark)
+    m = marketplace(spark, source)
+    took = elapsed_micros(PURCHASE, DELIVERY)
+    days = F.greatest(F.call_function("div", took + F.lit(MICROS_PER_DAY - 1), F.lit(MICROS_PER_DAY)), F.lit(0))
+    orders = _delivered_with_date(m).where(F.col(ESTIMATE).isNotNull()).select(
+        "customer_id", month_label(PURCHASE).alias("month"), month_label(DELIVERY).alias("arrived"), days.alias("days"),
+        (F.col(DELIVERY) <= F.col(ESTIMATE)).alias("kept"), elapsed_micros(PURCHASE, ESTIMATE).alias("promised"))
+    counts = (orders.join(m.customers.select("customer_id", "customer_state"), "customer_id")
+              .groupBy("customer_state", "month", "arrived", "days")
+              .agg(F.count(F.lit(1)).alias("orders"), F.count_if("kept").alias("kept"), sum_micros(F.col("promised")).alias("promised"))
+              .checkpoint())
+
+    past = counts.groupBy(F.col("customer_state").alias("state"), "arrived", "days").agg(F.sum("orders").alias("n"))
+    months = counts.select("customer_state", "month").distinct()
+    earlier = (months.join(past, F.col("customer_state").eqNullSafe(F.col("state")) & (F.col("arrived") < F.col("month")))
+               .groupBy("customer_state", "month", "days").agg(F.sum("n").alias("n")))
+    each = Window.partitionBy("customer_state", "month")
+    within = F.sum("n").over(each.orderBy("days").rowsBetween(Window.unboundedPreceding, 0))
+    learned = (earlier.withColumn("within", within).withColumn("all", F.sum("n").over(each))
+               .where(F.col("within") * 100 >= F.col("all") * target_percent)
+               .groupBy(F.col("customer_state").alias("state"), F.col("month").alias("in_month")).agg(F.min("days").alias("learned_days")))
+
+    judged = counts.join(learned, F.col("customer_state").eqNullSafe(F.col("state")) & (F.col("month") == F.col("in_month")))
+    held = F.when(F.col("days") <= F.col("learned_days"), F.col("orders")).otherwise(0)
+    saved = F.col("promised") - F.col("orders").cast("decimal(18,0)") * F.col("learned_days").cast("decimal(6,0)") * F.lit(MICROS_PER_DAY)
+    out = (judged.groupBy("customer_state", "month", "learned_days")
+           .agg(F.sum(held).alias("_held"), F.sum("kept").alias("_kept"), F.sum(saved.cast("decimal(38,0)")).alias("_saved"), F.sum("orders").alias("orders"))
+           .withColumn("learned_on_time_percent", percent(F.col("_held"), F.col("orders")))
+           .withColumn("given_on_time_percent", percent(F.col("_kept"), F.col("orders")))
+           .withColumn("avg_days_saved", mean_duration(F.col("_saved"), F.col("orders"), MICROS_PER_DAY)))
+    return typed(out, "customer_state string, month string, orders bigint, learned_days int, learned_on_time_percent decimal(38,2), "
+                      "given_on_time_percent decimal(38,2), avg_days_saved decimal(38,1)")
+
+
+# Divisible by every number of reviews up to 40, so the mean score of an order
+# is a whole number of these parts.  More reviews round it to the nearest part.
+SCORE_PARTS = 5_342_931_457_063_200
+
+
+def review_score_adjusted_by_state(spark: SparkSession, source: object) -> DataFrame:
+    """Mean review score per customer state, and what it would be if every delivered order had been reviewed.
+
+    Late orders are reviewed more or less often than early ones.  The adjusted
+    score therefore weighs the mean of each earliness class with all of the
+    state's orders in the class.
+    """
+    m = marketplace(spark, source)
+    score = round_ratio(F.col("score_sum").cast("decimal(20,0)") * F.lit(SCORE_PARTS), F.col("scored_rows"), 0)
+    orders = (_timeliness_rows(m).select("order_id", "customer_id", "delivery_category").join(reviews_per_order(m), "order_id", "left")
+              .join(m.customers.select("customer_id", "customer_state"), "customer_id"))
+    classes = (orders.groupBy("customer_state", "delivery_category")
+               .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("scored_rows") > 0, 1)).alias("scored"), F.sum(score).alias("total")))
+    n, scored, total = (c.cast("decimal(38,0)") for c in (F.col("n"), F.nullif("scored", F.lit(0)), F.col("total")))
+    expected = n * F.call_function("div", total, scored) + F.call_function("div", n * (total % scored), scored)
+    sums = (classes.groupBy("customer_state")
+            .agg(F.sum("n").alias("orders"), F.sum("scored").alias("reviewed_orders"), F.sum("total").alias("_total"),
+                 F.sum(expected.cast("decimal(38,0)")).alias("_expected"), F.sum(F.when(F.col("scored") > 0, F.col("n"))).alias("_weight")))
+
+    def mean(total: str, count: str) -> Column:
+        # each of the four classes may have lost less than one part to whole division
+        return round_ratio(F.col(total) + 4, F.col(count).cast("decimal(20,0)") * F.lit(SCORE_PARTS), 2)
+
+    out = sums.withColumn("raw_score", mean("_total", "reviewed_orders")).withColumn("adjusted_score", mean("_expected", "_weight"))
+    return typed(out, "customer_state string, orders bigint, reviewed_orders bigint, raw_score decimal(38,2), adjusted_score decimal(38,2)")

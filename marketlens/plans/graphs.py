@@ -1,4 +1,4 @@
-"""Co-purchase graphs of products: connected components and category filling."""
+"""Co-purchase graphs of products: connected components, importance and category filling."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.centrality import shared_group_rank
 from marketlens.operators.graph import connected_components
 from marketlens.plans.output import typed
 from marketlens.sources.tables import marketplace
@@ -41,6 +42,23 @@ def product_copurchase_components(spark: SparkSession, source: object) -> DataFr
     return typed(out, "product_id bigint, component_id bigint, component_size bigint")
 
 
+def product_copurchase_rank(spark: SparkSession, source: object) -> DataFrame:
+    """How central each product is among products bought together, as a PageRank, and its number of partners.
+
+    Links weigh as many orders as hold both products.  Only the exact count of
+    distinct partners pairs the products of an order; it does so in a join
+    that adaptive execution splits when one order is very large.
+    """
+    shared_folder(spark)
+    lines = marketplace(spark, source).items.select("order_id", "product_id").distinct().checkpoint()
+    partners = (lines.join(lines.select("order_id", F.col("product_id").alias("partner")), "order_id")
+                .where(F.col("product_id") != F.col("partner")).select("product_id", "partner").distinct()
+                .groupBy("product_id").agg(F.count(F.lit(1)).alias("linked_products")))
+    out = (shared_group_rank(lines, "order_id", "product_id").join(partners, "product_id", "left")
+           .withColumn("linked_products", F.coalesce("linked_products", F.lit(0))))
+    return typed(out, "product_id bigint, linked_products bigint, score double")
+
+
 def category_fill_by_copurchase(spark: SparkSession, source: object) -> DataFrame:
     """Fill missing product categories from products bought in the same orders.
 

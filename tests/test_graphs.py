@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
+
 from marketlens.operators.graph import connected_components
 from marketlens.plans import graphs
 from marketlens.sources.tables import marketplace
@@ -73,3 +76,37 @@ def test_category_fill_spreads_through_orders(spark):
     got = {r.product_id: (r.product_category_name, r.filled_round)
            for r in graphs.category_fill_by_copurchase(spark, frames).collect()}
     assert got == {1: ("toys", 0), 2: ("books", 0), 3: ("toys", 1), 4: ("toys", 2), 5: (None, None)}
+
+
+def dense_ranks(baskets, products):
+    """PageRank of the co-purchase graph from its full matrix."""
+    place = {p: i for i, p in enumerate(sorted(products))}
+    links = np.zeros((len(place), len(place)))
+    for basket in baskets:
+        for a in basket:
+            for b in basket - {a}:
+                links[place[a], place[b]] += 1
+    weight = links.sum(axis=0)
+    passed = np.where(weight > 0, links / np.where(weight > 0, weight, 1), 1 / len(place))
+    scores = np.linalg.solve(np.eye(len(place)) - 0.85 * passed, np.full(len(place), 0.15 / len(place)))
+    return {p: (int((links[i] > 0).sum()), scores[i]) for p, i in place.items()}
+
+
+@pytest.mark.parametrize("case", ["stored", "hub", "alone", "none"])
+def test_product_rank_matches_the_full_matrix(spark, case):
+    """The stored tables, one product bought with all others, products bought alone, and no lines at all."""
+    items = marketplace(spark, folder("odd")).items
+    if case != "stored":
+        made = {"hub": [(o, p) for o in range(2, 60) for p in (1, o)] + [(1, p) for p in range(40, 75)] + [(99, 500)],
+                "alone": [(1, 1), (2, 2), (3, 2)], "none": []}[case]
+        items = spark.createDataFrame([(o, i, p, 1, None, "1.00", "0.00") for i, (o, p) in enumerate(made)],
+                                      "order_id long, order_item_id int, product_id long, seller_id long, shipping_limit_date timestamp_ntz, price string, freight_value string")
+    got = {r.product_id: (r.linked_products, r.score) for r in graphs.product_copurchase_rank(spark, {"order_items": items}).collect()}
+    baskets = {}
+    for r in items.select("order_id", "product_id").collect():
+        baskets.setdefault(r.order_id, set()).add(r.product_id)
+    want = dense_ranks(baskets.values(), set().union(*baskets.values())) if baskets else {}
+    assert got.keys() == want.keys()
+    for product, (partners, score) in want.items():
+        assert got[product][0] == partners and got[product][1] == pytest.approx(score, rel=1e-4)
+    assert not got or sum(score for _, score in got.values()) == pytest.approx(1, abs=1e-9)
