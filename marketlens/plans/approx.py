@@ -13,6 +13,7 @@ from marketlens.functions.time import MICROS_PER_DAY, elapsed_micros, month_labe
 from marketlens.plans.common import delivered_lines
 from marketlens.plans.output import typed
 from marketlens.sources.tables import marketplace
+from marketlens.sources.workspace import shared_folder
 
 
 def approx_buyers_by_state_month(spark: SparkSession, source: object, rsd: float = 0.008) -> DataFrame:
@@ -84,12 +85,14 @@ def approx_top_products(spark: SparkSession, source: object, support: float = 0.
     sum of its counts over the partitions that kept it plus the sum of all
     partitions' cuts: it never undercounts and overcounts by at most
     ``error`` of all lines, so every product at ``support`` is returned and
-    none below ``support - error``.
+    none below ``support - error``.  The summaries are stored, so that counts
+    and cuts come from the same pass.
     """
     m = marketplace(spark, source)
+    shared_folder(spark)
     counters = int(round(1 / error))
     summaries = m.items.select(F.col("product_id").alias("item")).mapInPandas(
-        lambda it: misra_gries(it, counters), "item long, count long, rows long, cut long")
+        lambda it: misra_gries(it, counters), "item long, count long, rows long, cut long").checkpoint()
     totals = summaries.where(F.col("item").isNull()).agg(F.sum("rows").alias("n"), F.sum("cut").alias("cut"))
     n, cut = totals.select("n").scalar(), totals.select("cut").scalar()
     estimates = (summaries.where(F.col("item").isNotNull()).groupBy("item")

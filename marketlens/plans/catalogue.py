@@ -21,10 +21,6 @@ WEIGHT_LABELS = ("under 0.5 kg", "0.5 to 2 kg", "2 to 10 kg", "10 kg or more")
 VALUE_BOUNDS = (50, 100, 200, 500)
 VALUE_LABELS = ("under 50", "50 to 100", "100 to 200", "200 to 500", "500 or more")
 
-# Baskets with at most this many distinct products list their product pairs
-# in one row; larger ones are paired through a join that Spark can split.
-PAIR_BASKET_BOUND = 200
-
 
 def category_share(spark: SparkSession, source: object) -> DataFrame:
     """Share of delivered item lines and item revenue per product category."""
@@ -139,59 +135,33 @@ def basket_size_distribution(spark: SparkSession, source: object) -> DataFrame:
     return typed(out, "lines int, sellers int, orders bigint, avg_order_value decimal(38,2)")
 
 
-def product_pair_counts(spark: SparkSession, source: object, n: int = 100,
-                        basket_bound: int = PAIR_BASKET_BOUND) -> DataFrame:
+def product_pair_counts(spark: SparkSession, source: object, n: int = 100) -> DataFrame:
     """The ``n`` product pairs bought together in the most orders, counted exactly.
 
-    No order is ever gathered whole into one task:
-
-    * order/product incidences are de-duplicated hashed on both columns, and
-      basket sizes and per-product order counts combine map-side;
-    * a basket of at most ``basket_bound`` distinct products lists its pairs
-      within its own row, which bounds the work any one order adds to a task;
-    * the ``n``-th best count among those pairs is a lower bound ``floor`` on
-      the ``n``-th best true count, so a winning pair joins two products each
-      bought in at least ``floor`` orders.  Larger baskets, cut down to such
-      products, are paired by a self-join on ``order_id`` that adaptive
-      execution splits across tasks when one order is very large.
-
-    A pair left incomplete by the cut has a true count below ``floor`` and
-    ranks below at least ``n`` complete pairs, so the result is exact.
+    First only pairs with the best-selling product of each order are counted,
+    one per line.  The ``n``-th best of these counts is a lower bound on the
+    ``n``-th best true count, so a winning pair joins two products that were
+    each bought in at least as many orders.  All orders, cut down to such
+    products, are then paired by a self-join on ``order_id``, which adaptive
+    execution splits across tasks when one order is very large.
     """
-    m = marketplace(spark, source)
     shared_folder(spark)
-    incidences = m.items.select("order_id", "product_id").distinct()
-    per_product = incidences.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-    sized = incidences.join(incidences.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k")), "order_id")
-
-    small = (sized.where(F.col("_k") <= basket_bound).groupBy("order_id")
-             .agg(F.array_sort(F.collect_list("product_id")).alias("p")))
-    listed = small.select(F.explode(F.flatten(F.transform(
-        "p", lambda a, i: F.transform(F.slice("p", i + 2, F.size("p")),
-                                      lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))))).alias("pair"))
-    small_pairs = (listed.groupBy(F.col("pair.product_a").alias("product_a"), F.col("pair.product_b").alias("product_b"))
-                   .agg(F.count(F.lit(1)).alias("orders_together"))
-                   .checkpoint())
-    cut = (top_n(small_pairs, [F.col("orders_together").desc(), "product_a", "product_b"], n)
-           .agg(F.count(F.lit(1)).alias("pairs"), F.min("orders_together").alias("least")).first())
-    floor = cut["least"] if cut["least"] is not None and cut["pairs"] >= n else 1
-
-    frequent = per_product.where(F.col("orders") >= floor).select("product_id")
-    big = (sized.where(F.col("_k") > basket_bound).select("order_id", "product_id")
-           .join(frequent, "product_id", "left_semi"))
-    large_pairs = (big.select("order_id", F.col("product_id").alias("product_a"))
-                   .join(big.select("order_id", F.col("product_id").alias("product_b")), "order_id")
-                   .where(F.col("product_a") < F.col("product_b"))
-                   .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
-
-    counted = (small_pairs.unionByName(large_pairs).groupBy("product_a", "product_b")
-               .agg(F.sum("orders_together").alias("orders_together")))
-    best = top_n(counted, [F.col("orders_together").desc(), "product_a", "product_b"], n)
-    a = per_product.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a"))
-    b = per_product.select(F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b"))
-    out = (best.join(a, "product_a").join(b, "product_b")
-           .orderBy(F.col("orders_together").desc(), "product_a", "product_b"))
-    return typed(out, "product_a bigint, product_b bigint, orders_together bigint, orders_a bigint, orders_b bigint")
+    lines = marketplace(spark, source).items.select("order_id", "product_id").distinct()
+    per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    sized = lines.join(per_product, "product_id").checkpoint()
+    pair, order = ["product_a", "product_b"], [F.col("orders_together").desc(), "product_a", "product_b"]
+
+    best_seller = sized.groupBy("order_id").agg(F.max(F.struct("orders", "product_id")).getField("product_id").alias("best"))
+    with_best = (sized.join(best_seller, "order_id").where(F.col("product_id") != F.col("best"))
+                 .groupBy(F.least("product_id", "best").alias("product_a"), F.greatest("product_id", "best").alias("product_b"))
+                 .agg(F.count(F.lit(1)).alias("orders_together")))
+    cut = top_n(with_best, order, n).agg(F.count(F.lit(1)).alias("pairs"), F.min("orders_together").alias("least")).first()
+    frequent = sized.where(F.col("orders") >= (cut["least"] if cut["pairs"] == n else 1))
+
+    a, b = (frequent.select("order_id", F.col("product_id").alias(f"product_{x}"), F.col("orders").alias(f"orders_{x}")) for x in "ab")
+    counted = (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b")).groupBy(*pair)
+               .agg(F.count(F.lit(1)).alias("orders_together"), F.first("orders_a").alias("orders_a"), F.first("orders_b").alias("orders_b")))
+    return typed(top_n(counted, order, n), "product_a bigint, product_b bigint, orders_together bigint, orders_a bigint, orders_b bigint")
 
 
 def order_payment_rollup(spark: SparkSession, source: object) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.ranking import with_successor
 from marketlens.plans.output import typed
-from marketlens.sources.stored import append_new, read_stored
+from marketlens.sources.stored import read_stored
 from marketlens.sources.tables import marketplace
 from marketlens.sources.workspace import run_folder
 
@@ -138,20 +138,40 @@ def status_history(updates: DataFrame) -> DataFrame:
                          F.col("next_update_id").isNull().alias("is_current"), *extra)
 
 
-EVENT_COLUMNS = ("update_id bigint, order_id bigint, order_status string, status_at timestamp_ntz, "
-                 "ingested_at timestamp_ntz, bucket int")
+STORED_HISTORY = HISTORY_COLUMNS + ", ingested_at timestamp_ntz, bucket int"
+
+
+def read_status_history(spark: SparkSession, target: str) -> DataFrame:
+    """The history stored at ``target`` with the latest interval of every event.
+
+    A later merge can only end an interval, or end it earlier, so the latest
+    one is the smallest; it is found without any order among the merges.
+    """
+    event = ["update_id", "order_id", "order_status", "valid_from", "ingested_at", "bucket"]
+    return (read_stored(spark, target, STORED_HISTORY).groupBy(*event)
+            .agg(F.min(F.struct("is_current", "valid_to")).alias("latest"))
+            .select(*event, "latest.valid_to", "latest.is_current"))
 
 
 def merge_status_history(spark: SparkSession, target: str, new_events: DataFrame) -> DataFrame:
     """Add new feed events to the history stored at ``target`` and return the whole history.
 
-    The history is stored as its distinct events, so a merge appends the new
-    ones and leaves every stored file as it is.  A new event closes the
-    interval before it when the history is read.
+    Only orders with new events are worked out again, and only intervals that
+    are new or end differently are appended.  Stored files stay as they are,
+    and merging the same events again adds nothing.
     """
     events = with_bucket(new_events.select("update_id", "order_id", "order_status", "status_at", "ingested_at"))
-    append_new(events, target, EVENT_COLUMNS, ["update_id"], "bucket")
-    return status_history(read_stored(spark, target, EVENT_COLUMNS))
+    touched = [r[0] for r in events.select("bucket").distinct().collect()]
+    if touched:
+        known = (read_status_history(spark, target).where(F.col("bucket").isin(touched))
+                 .join(events.select("order_id").distinct(), "order_id", "left_semi"))
+        past = known.withColumnRenamed("valid_from", "status_at").select(*events.columns)
+        intervals = status_history(events.unionByName(past).dropDuplicates(["update_id"]))
+        same = known.select("update_id", F.col("valid_to").alias("_to"), F.col("is_current").alias("_current"))
+        unchanged = F.col("is_current").eqNullSafe(F.col("_current")) & F.col("valid_to").eqNullSafe(F.col("_to"))
+        (intervals.join(same, "update_id", "left").where(~unchanged).drop("_to", "_current")
+         .write.mode("append").partitionBy("bucket").parquet(target))
+    return read_status_history(spark, target)
 
 
 def order_status_history(spark: SparkSession, source: object, target: str | None = None) -> DataFrame:

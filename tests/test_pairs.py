@@ -1,9 +1,4 @@
-"""Product pair counts checked against a brute-force count over every order.
-
-The basket bound is lowered so that both ways of pairing (within one row for
-small baskets, through the split self-join for large ones) and the cut to
-frequent products take part.
-"""
+"""Product pair counts checked against a brute-force count over every order."""
 
 from __future__ import annotations
 
@@ -34,12 +29,12 @@ def rows(df):
     return [(r.product_a, r.product_b, r.orders_together, r.orders_a, r.orders_b) for r in df.collect()]
 
 
-@pytest.mark.parametrize("bound,n", [(200, 100), (2, 100), (2, 5), (1, 20)])
-def test_pairs_match_brute_force_on_odd_rows(spark, bound, n):
+@pytest.mark.parametrize("n", [100, 20, 5, 100_000])
+def test_pairs_match_brute_force_on_odd_rows(spark, n):
     src = folder("odd")
     lines = [(r.order_id, r.product_id)
              for r in marketplace(spark, src).items.select("order_id", "product_id").collect()]
-    assert rows(product_pair_counts(spark, src, n=n, basket_bound=bound)) == brute_force(lines, n)
+    assert rows(product_pair_counts(spark, src, n=n)) == brute_force(lines, n)
 
 
 def test_pairs_with_one_very_large_order(spark):
@@ -51,6 +46,6 @@ def test_pairs_with_one_very_large_order(spark):
         [(o, i + 1, p, 1, None, "1.00", "0.00") for i, (o, p) in enumerate(lines)],
         "order_id long, order_item_id int, product_id long, seller_id long, shipping_limit_date timestamp_ntz, "
         "price string, freight_value string")
-    for bound, n in [(10, 100), (10, 3), (200, 100)]:
-        got = rows(product_pair_counts(spark, {"order_items": items}, n=n, basket_bound=bound))
+    for n in (100, 3, 2000):
+        got = rows(product_pair_counts(spark, {"order_items": items}, n=n))
         assert got == brute_force(lines, n)

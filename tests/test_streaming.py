@@ -121,6 +121,22 @@ def test_new_event_leaves_stored_files_alone(spark, split):
     assert sum(r.valid_to is not None and r.valid_to.year == 2030 for r in after) == 1
 
 
+def test_history_merged_in_parts_equals_one_merge(spark, split):
+    """Batches in any order give the same intervals, and a merge stores rows of its own orders only."""
+    work = tempfile.mkdtemp(prefix="marketlens-history-")
+    whole = rows(status.order_status_history(spark, split, os.path.join(work, "whole")))
+    events = spark.read.parquet(os.path.join(split, "order_updates.parquet"))
+    target = os.path.join(work, "parts")
+    for part in (2, 0, 1):
+        merged = status.merge_status_history(spark, target, events.where(f"pmod(xxhash64(update_id), 3) = {part}"))
+    assert rows(merged.select("update_id", "order_id", "order_status", "valid_from", "valid_to", "is_current")) == whole
+    before = files(target)
+    event = spark.sql("select 10000000002L update_id, order_id, 'made up' order_status, timestamp_ntz'1990-01-01' status_at, ingested_at from {events} order by order_id limit 1", events=events)
+    status.merge_status_history(spark, target, event)
+    added = spark.read.parquet(*(files(target).keys() - before.keys()))
+    assert [r.update_id for r in added.collect()] == [10000000002]
+
+
 def test_stream_dedupe_holds_each_event_once(spark, split):
     work = tempfile.mkdtemp(prefix="marketlens-dedupe-")
     got = jobs.order_updates_stream_dedupe(spark, split, target=os.path.join(work, "t"),
