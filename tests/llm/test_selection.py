@@ -87,6 +87,18 @@ def test_neighbours_of_mixed_lengths(spark):
     assert len(found & best) >= 0.95 * len(best)
 
 
+def test_neighbours_in_one_crowded_bucket(spark, monkeypatch):
+    """Vectors of one direction share all buckets; ties, repeated rows and columns of any name change nothing."""
+    monkeypatch.setattr(neighbours, "BUCKET_ROWS", 7)
+    direction = np.random.default_rng(5).standard_normal(32)
+    rows = [(i, (direction * (1 + i % 9)).tolist(), 0, "x") for i in range(120)]
+    table = spark.createDataFrame(rows + rows[:30], "vec_id long, embedding array<double>, part int, size string")
+    found = [tuple(r) for r in neighbours.nearest(table.where("vec_id % 4 = 0"), table, k=10).orderBy("query_id", "rank").collect()]
+    order = sorted(range(120), key=lambda i: (-(i % 9), i))
+    assert [r[:3] for r in found] == [(q, at + 1, i) for q in range(0, 120, 4) for at, i in enumerate([i for i in order if i != q][:10])]
+    assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = np.random.default_rng(2)
     plain = [" ".join(rng.choice(["river", "stone", "table", "green", "walks", "under"], 80)) for _ in range(400)]
