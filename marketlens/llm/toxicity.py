@@ -141,8 +141,8 @@ class Network:
         return out
 
 
-def train(texts: list[str], toxic: np.ndarray, steps: int = 300, batch: int = 192, rate: float = 0.01, seed: int = 1) -> Network:
-    """Fit the network on windows of text with labels 0 and 1, by Adam on random batches.
+def train(texts: pa.Array, toxic: np.ndarray, steps: int = 300, batch: int = 192, rate: float = 0.01, seed: int = 1) -> Network:
+    """Fit the network on all windows of texts with labels 0 and 1, by Adam on random batches.
 
     A label belongs to a whole document, and not every window of a toxic one
     shows it.  Halfway, windows labelled toxic that score like the clean ones
@@ -151,7 +151,7 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 300, batch: int = 19
     net, rng = Network(seed), np.random.default_rng(seed)
     if not len(texts):
         return net
-    codes, numbers, words = split_words(pa.array(texts, pa.string()))
+    codes, numbers, words = split_words(texts)
     ids, text = windows(codes, numbers)
     word, n_grams, grams = word_inputs(words)
     first = np.cumsum(n_grams) - n_grams
@@ -187,36 +187,23 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 300, batch: int = 19
     return net
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_class: tuple[int, int] = (5_000, 2_500), per_doc: int = 3) -> Network:
+def fit(docs: DataFrame, labels: DataFrame, per_class: tuple[int, int] = (5_000, 2_500)) -> Network:
     """Train on a bounded sample of labelled documents.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` ``doc_id`` and ``toxic``;
     rows without a label are left out.  ``per_class`` bounds the clean and the
-    toxic documents, drawn by the hash of their id, and ``per_doc`` the windows
-    taken at random from each.  Only these ids are sent to the scan and only
-    these windows return, whatever the size of the tables: of rows that share
-    an id, one is learnt from.  Without labelled text the network stays
-    untrained.
+    toxic documents, drawn by the hash of their id.  Only these ids are sent
+    to the scan and only their texts return, whatever the size of the tables.
+    Each text is learnt from in all its windows; of rows that share an id, one
+    is.  Without labelled text the network stays untrained.
     """
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, toxic, text in zip(*(c.to_pylist() for c in batch.columns)):
-                words, rng = (text or "").split(), np.random.default_rng(abs(doc_id))
-                starts = range(0, max(1, len(words) - WINDOW + STRIDE), STRIDE)
-                rows.append((doc_id, toxic, [" ".join(words[starts[i]:starts[i] + WINDOW]) for i in rng.permutation(len(starts))[:per_doc]]))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int32(), pa.list_(pa.string())))], ["doc_id", "toxic", "texts"])
-
     spark = docs.sparkSession
     labels = labels.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).distinct()
     ids = [r for y, most in enumerate(per_class) for r in labels.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).collect()]
     sample = F.broadcast(spark.createDataFrame(ids, "doc_id long, toxic int"))
-    drawn = docs.select(F.col("doc_id").cast("long"), "text").join(sample, "doc_id").select("doc_id", "toxic", "text")
-    single = drawn.mapInArrow(draw, "doc_id long, toxic int, texts array<string>").groupBy("doc_id", "toxic").agg(F.min("texts").alias("texts"))
-    rows = sorted((r.doc_id, r.toxic, text) for r in single.collect() for text in r.texts)
-    return train([text for _, _, text in rows], np.array([toxic for _, toxic, _ in rows], np.float32))
+    drawn = docs.select(F.col("doc_id").cast("long"), "text").join(sample, "doc_id")
+    rows = drawn.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
+    return train(rows["text"].combine_chunks(), rows["toxic"].to_numpy().astype(np.float32))
 
 
 def highest(texts: pa.Array, net: Network) -> np.ndarray:

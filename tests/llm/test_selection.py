@@ -114,4 +114,42 @@ def test_toxicity_learns_from_one_row_per_document(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "train", lambda texts, toxic: seen.extend(zip(texts, toxic)))
     docs = spark.createDataFrame([(1, "river stone " * 200)] * 300 + [(2, "green table")], "doc_id long, text string")
     toxicity.fit(docs, spark.createDataFrame([(1, 0)] * 5 + [(2, 1)], "doc_id long, toxic int"))
-    assert [toxic for _, toxic in seen] == [0, 0, 0, 1]
+    assert [(text.as_py(), toxic) for text, toxic in seen] == [("river stone " * 200, 0), ("green table", 1)]
+
+
+def test_toxicity_finds_one_passage_late_in_long_texts(spark):
+    # only the last of some twenty windows tells the classes apart, in texts learnt from and in others
+    rng = np.random.default_rng(5)
+    texts = [" ".join([*rng.choice(["river", "stone", "table", "green", "walks", "under"], 1000), *["vileword" if i % 2 else "stone"] * 3]) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    net = toxicity.fit(docs, spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, toxic int"))
+    found = {r.doc_id: r.score for r in toxicity.score(docs.where("doc_id >= 300"), net).collect()}
+    assert np.mean([(score >= 0.5) == i % 2 for i, score in found.items()]) > 0.95
+
+
+def test_toxicity_gradients_equal_differences_of_the_loss():
+    net, rng = toxicity.Network(3), np.random.default_rng(3)
+    for name in ("words", "grams"):
+        net.w[name] *= 50  # far enough from zero to matter
+    features = toxicity.word_inputs(["river", "stone", "a", "greenish", ""])
+    ids, target = rng.integers(0, 6, (7, 12)), rng.integers(0, 2, 7)
+    ids[:2, 8:] = 0
+
+    def loss() -> float:
+        x = net.inputs(*features)
+        logit = net.logits((net.gates(x, "f"), net.gates(x, "b")), ids).astype(float)
+        return float(np.mean(np.logaddexp(0, logit) - target * logit))
+
+    for name, slope in net.gradients(features, ids, target).items():
+        start, way = net.w[name], (slope / np.linalg.norm(slope)).astype(np.float32)
+        ends = []
+        for step in (0.01, -0.01):
+            net.w[name] = start + np.float32(step) * way
+            ends.append(loss())
+        net.w[name] = start
+        assert np.isclose((ends[0] - ends[1]) / 0.02, np.linalg.norm(slope), rtol=0.03, atol=1e-4), name
+
+
+def test_toxicity_of_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert toxicity.score(docs, toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))).count() == 0
