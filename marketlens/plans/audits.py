@@ -56,7 +56,7 @@ def null_profile_all_columns(spark: SparkSession, source: object) -> DataFrame:
 
 
 def time_coverage_by_table(spark: SparkSession, source: object) -> DataFrame:
-    """Earliest, latest, distinct active days and NULLs of every timestamp column."""
+    """Earliest, latest, distinct active days and NULLs of every timestamp column, one pass per table."""
     m = marketplace(spark, source)
     parts = []
     for name, cols in TIMESTAMP_COLUMNS:
@@ -66,12 +66,11 @@ def time_coverage_by_table(spark: SparkSession, source: object) -> DataFrame:
             aggs += [F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max"),
                      F.count_distinct(F.to_date(c)).alias(f"{c}__days"),
                      (F.count(F.lit(1)) - F.count(c)).alias(f"{c}__nulls")]
-        one = df.agg(*aggs)
-        for c in cols:
-            parts.append(one.select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
-                                    F.col(f"{c}__min").alias("min_value"), F.col(f"{c}__max").alias("max_value"),
-                                    F.col(f"{c}__days").alias("active_days"),
-                                    F.col(f"{c}__nulls").alias("null_rows")))
+        rows = [F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
+                         *[F.col(f"{c}__{part}").alias(label) for part, label in (
+                             ("min", "min_value"), ("max", "max_value"), ("days", "active_days"), ("nulls", "null_rows"))])
+                for c in cols]
+        parts.append(df.agg(*aggs).select(F.inline(F.array(*rows))))
     return typed(reduce(_UNION, parts), "table_name string, column_name string, min_value timestamp_ntz, "
                                         "max_value timestamp_ntz, active_days bigint, null_rows bigint")
 
@@ -150,10 +149,9 @@ def lifecycle_anomaly_audit(spark: SparkSession, source: object) -> DataFrame:
     for name, cond in checks:
         aggs += [F.count_if(F.coalesce(cond, F.lit(False))).alias(f"{name}__n"),
                  F.min(F.when(cond, F.col("order_id"))).alias(f"{name}__ex")]
-    one = m.orders.agg(*aggs)
-    stacked = reduce(_UNION, [one.select(F.lit(n).alias("check_name"), F.col(f"{n}__n").alias("orders"),
-                                         F.col(f"{n}__ex").alias("example_order_id"))
-                              for n, _ in checks])
+    rows = [F.struct(F.lit(n).alias("check_name"), F.col(f"{n}__n").alias("orders"),
+                     F.col(f"{n}__ex").alias("example_order_id")) for n, _ in checks]
+    stacked = m.orders.agg(*aggs).select(F.inline(F.array(*rows)))
     return typed(stacked, "check_name string, orders bigint, example_order_id bigint")
 
 

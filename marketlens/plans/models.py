@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.text import plain_latin
 from marketlens.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, elapsed_micros, month_label
-from marketlens.operators.ranking import global_index
+from marketlens.operators.ranking import global_index, top_n_per_group
 from marketlens.plans.common import payments_per_order, reviews_per_order
 from marketlens.plans.customers import rfm_frame
 from marketlens.plans.output import typed
@@ -37,9 +37,8 @@ PURCHASE = "order_purchase_timestamp"
 # Days after the first order within which another one makes a repeat buyer.
 REPEAT_DAYS = 180
 
-# Persons who bought at most this many distinct products share one candidate
-# count for recommendations; above it the bands double.
-RECOMMENDATION_BAND_BASE = 8
+# Products most often ordered together with a bought one that are considered for recommendation.
+COMPANIONS = 20
 
 def _days(start: str, end: str) -> F.Column:
     return elapsed_micros(start, end) / F.lit(float(MICROS_PER_DAY))
@@ -223,48 +222,47 @@ def repeat_buyer_model(spark: SparkSession, source: object) -> DataFrame:
     return typed(out, "customer_unique_id bigint, repeat_probability double")
 
 
-def product_recommendations(spark: SparkSession, source: object, k: int = 10,
-                            band_base: int = RECOMMENDATION_BAND_BASE) -> DataFrame:
+def product_recommendations(spark: SparkSession, source: object, k: int = 10, companions: int = COMPANIONS) -> DataFrame:
     """Up to ``k`` products per person that they have not bought, ranked by an
     implicit-feedback ALS model of which persons bought which products.
 
-    Persons and products get dense integer ids from the distributed
-    ``global_index``.  A person who bought ``b`` distinct products needs the
-    model's top ``k + b`` items so that ``k`` remain after removing the bought
-    ones.  Persons are grouped in bands of ``b`` (up to ``band_base``, then
-    doubling), and each band asks for ``k`` plus its largest ``b``, so the
-    candidates of a person stay within twice what they need and a single
-    heavy buyer does not raise the count for everyone else.
+    The model scores candidates only, so the work grows with the purchases and
+    not with persons times products.  Candidates are the ``companions``
+    products most often ordered together with each product that the person
+    bought, and the products with most buyers: for a person with ``b``
+    products the first ``k + b`` of these, so that ``k`` remain without the
+    bought ones.  Products are numbered by their buyers, which makes those
+    numbers known without a join.
     """
     m = marketplace(spark, source)
-    bought = (m.items.join(m.orders.select("order_id", "customer_id"), "order_id")
+    lines = m.items.select("order_id", "product_id")
+    bought = (lines.join(m.orders.select("order_id", "customer_id"), "order_id")
               .join(m.customers.select("customer_id", "customer_unique_id"), "customer_id")
               .groupBy("customer_unique_id", "product_id").agg(F.count(F.lit(1)).cast("float").alias("n")))
     people = global_index(bought.select("customer_unique_id").distinct(), ["customer_unique_id"], "user")
-    products = global_index(bought.select("product_id").distinct(), ["product_id"], "item")
-    ratings = (bought.join(people, "customer_unique_id").join(products, "product_id")
-               .select(F.col("user").cast("int"), F.col("item").cast("int"), "n"))
+    products = global_index(bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")),
+                            [F.col("buyers").desc(), "product_id"], "item")
+    people = people.withColumn("user", F.col("user").cast("int"))
+    products = products.select("product_id", F.col("item").cast("int").alias("item"))
+    ratings = _stored(bought.join(people, "customer_unique_id").join(products, "product_id").select("user", "item", "n"))
     model = ALS(userCol="user", itemCol="item", ratingCol="n", implicitPrefs=True, rank=16, maxIter=10,
                 regParam=0.05, alpha=10.0, seed=11, coldStartStrategy="drop").fit(ratings)
-    sized = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("_b"))
-    band = F.when(F.col("_b") <= band_base, F.lit(0)).otherwise(
-        F.ceil(F.log2(F.col("_b") / F.lit(band_base)))).cast("int")
-    banded = sized.select("user", band.alias("_band")).checkpoint()
-    bands = sorted(r._band for r in banded.select("_band").distinct().collect())
-    recs = None
-    for j in bands:
-        part = model.recommendForUserSubset(banded.where(F.col("_band") == j).select("user"), k + band_base * 2 ** j)
-        recs = part if recs is None else recs.unionByName(part)
-    if recs is None:
-        recs = spark.createDataFrame([], "user int, recommendations array<struct<item:int,rating:float>>")
-    recs = (recs.select("user", F.explode("recommendations").alias("r"))
-            .select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score")))
-    fresh = recs.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
-    ranked = fresh.withColumn("rank", F.row_number().over(
-        Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))))
-    out = (ranked.where(F.col("rank") <= k)
-           .join(people.withColumn("user", F.col("user").cast("int")), "user")
-           .join(products.withColumn("item", F.col("item").cast("int")), "item"))
+
+    baskets = lines.distinct().join(products, "product_id").select("order_id", "item")
+    together = (baskets.join(baskets.select("order_id", F.col("item").alias("other")), "order_id")
+                .where(F.col("item") != F.col("other")).groupBy("item", "other").agg(F.count(F.lit(1)).alias("orders")))
+    together = top_n_per_group(together, ["item"], [F.col("orders").desc(), "other"], companions)
+    linked = ratings.join(together, "item").select("user", F.col("other").alias("item"))
+    known = F.least(F.count(F.lit(1)) + k, F.lit(products.count())).cast("int")
+    popular = (ratings.groupBy("user").agg(known.alias("known"))
+               .select("user", F.explode(F.sequence(F.lit(1), "known")).alias("item")))
+    fresh = linked.unionByName(popular).distinct().join(ratings, ["user", "item"], "left_anti")
+
+    scored = (fresh.join(model.userFactors.select(F.col("id").alias("user"), F.col("features").alias("taste")), "user")
+              .join(model.itemFactors.select(F.col("id").alias("item"), F.col("features").alias("traits")), "item"))
+    score = F.aggregate(F.zip_with("taste", "traits", lambda a, b: a.cast("double") * b), F.lit(0.0), lambda total, x: total + x)
+    ranked = top_n_per_group(scored.select("user", "item", score.alias("score")), ["user"], [F.col("score").desc(), "item"], k, "rank")
+    out = ranked.join(people, "user").join(products, "item")
     return typed(out, "customer_unique_id bigint, product_id bigint, rank int, score double")
 
 

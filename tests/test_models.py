@@ -77,11 +77,10 @@ def test_recommendations_skip_bought_products(spark, src):
     assert recs.groupBy("customer_unique_id").count().agg(F.max("count")).first()[0] <= 5
 
 
-def test_recommendations_fill_every_person_in_any_banding(spark, src):
-    """With bands starting at one product, persons of every band still get
-    ``min(k, products - bought)`` new products."""
+def test_recommendations_fill_every_person(spark, src):
+    """Everyone gets ``min(k, products - bought)`` new products, however much they bought."""
     k = 3
-    recs = models.product_recommendations(spark, src, k=k, band_base=1)
+    recs = models.product_recommendations(spark, src, k=k, companions=2).cache()
     m = marketplace(spark, src)
     bought = (m.items.join(m.orders, "order_id").join(m.customers, "customer_id")
               .select("customer_unique_id", "product_id").distinct())
