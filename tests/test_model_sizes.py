@@ -63,3 +63,11 @@ def test_no_partition_grows_with_the_orders(spark, shop, monkeypatch, model):
     sizes = fitted.value.args[0]
     assert sum(sizes) == ORDERS
     assert max(sizes) <= 2 * MOST
+
+
+def test_popular_candidates_are_not_shuffled(spark, shop):
+    found = models.product_recommendations(spark, shop, k=2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    after_listing = plan[:plan.index("Generate explode")]
+    assert "Exchange hashpartitioning" not in after_listing
+    assert found.count() == 2 * ORDERS
