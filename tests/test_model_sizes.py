@@ -54,7 +54,7 @@ def shop(spark):
     }
 
 
-@pytest.mark.parametrize("model", ["delivery_days_model", "late_delivery_model", "repeat_buyer_model"])
+@pytest.mark.parametrize("model", ["delivery_days_model", "late_delivery_model", "repeat_buyer_model", "review_score_model"])
 def test_no_partition_grows_with_the_orders(spark, shop, monkeypatch, model):
     monkeypatch.setattr(models, "MOST_ORDERS", MOST, raising=False)
     monkeypatch.setattr(models, "Pipeline", CountingPipeline)
